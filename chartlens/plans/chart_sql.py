@@ -282,7 +282,8 @@ FROM m LEFT JOIN s USING (market)
 """
 
 VALIDATE_KPIS_SQL = f"""
-WITH k AS ({GENRE_KPIS_SQL})
+WITH k AS ({GENRE_KPIS_SQL}),
+checks AS (
 SELECT 'unique_keys' AS check_name,
   (SELECT count(*) FROM (SELECT 1 FROM k GROUP BY market, year, genre_harmonized HAVING count(*) > 1)) AS violations
 UNION ALL SELECT 'share_sums',
@@ -294,6 +295,8 @@ UNION ALL SELECT 'base_year_growth',
   (SELECT count(*) FROM k WHERE year = 2017 AND index_growth_2017_2021 <> 100)
 UNION ALL SELECT 'potential_max',
   CASE WHEN (SELECT max(market_potential_score) FROM k) > 150 THEN 1 ELSE 0 END
+)
+SELECT check_name, violations, violations = 0 AS passed FROM checks
 """
 
 CORRUPT_VALUE_COUNTS_SQL = f"""
