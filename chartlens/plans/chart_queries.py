@@ -221,3 +221,35 @@ def other_share_alert(
 ) -> DataFrame:
     """Whether the mean Other share of a selection reaches 40 percent."""
     return insights.other_share_alert(_model(spark, data_dir).kpis, markets, year)
+
+
+def _run_etl(spark: SparkSession, data_dir: str, out_root: str | None = None):
+    from chartlens.plans.etl import run_chart_etl
+    from chartlens.session import work_dir
+
+    return run_chart_etl(spark, data_dir, out_root or work_dir(spark, "chart-etl"))
+
+
+def chart_kpi_etl(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Run the whole ETL with its writes; return the published genre KPI table."""
+    return _run_etl(spark, data_dir, out_root).table("genre_kpis")
+
+
+def etl_step_journal(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Run the whole ETL; return the step journal it published last."""
+    return _run_etl(spark, data_dir, out_root).table("journal")
+
+
+def export_enriched_csv(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Export the enriched entries as header CSV and return them as read back."""
+    from chartlens.plans.etl import CSV_READ_OPTIONS, EXPORT_COLUMNS, write_enriched_csv
+    from chartlens.plans.storage import OutputStore, new_version_name
+    from chartlens.session import work_dir
+
+    enriched = _model(spark, data_dir).enriched.select(*EXPORT_COLUMNS)
+    store = OutputStore(spark, out_root or work_dir(spark, "enriched-export"))
+    version = new_version_name()
+    path = store.version_path(version, "enriched_csv")
+    write_enriched_csv(enriched, path)
+    store.commit(version, {"enriched_csv": {"path": path, "format": "csv", "read_options": CSV_READ_OPTIONS}})
+    return store.read("enriched_csv", schema=enriched.schema)

@@ -314,3 +314,10 @@ WITH c AS (
                                          "speechiness", "instrumentalness", "liveliness", "Popularity")]
 )}
 """
+
+EXPORT_ENRICHED_CSV_SQL = f"""
+SELECT track_id, date, year, market, title, artist, rank, streams, url, region, chart, trend,
+  danceability, energy, acousticness, valence, tempo, speechiness, instrumentalness, liveness,
+  popularity, artist_followers, release_date, top10_dummy, top50_dummy, genre_harmonized, success_score
+FROM ({ENRICH_CHART_FACTS_SQL}) e
+"""
