@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartlens.config import JobConfig
 from chartlens.operators import cleaning, dimensions, enrich, kpis
-from chartlens.session import checkpoint_root
+from chartlens.session import work_dir
 from chartlens.sources.tables import ChartInputs
 
 
@@ -29,6 +29,7 @@ class ChartModel:
         self.data_dir = data_dir
         self.config = config
         self.inputs = ChartInputs(spark, data_dir)
+        self._stage_root: str | None = None
 
     @cached_property
     def prepared(self) -> DataFrame:
@@ -45,17 +46,23 @@ class ChartModel:
         Stored once in the checkpoint folder: the median pass and the fill
         both read it, and the stored copy cuts the lineage back to the scan.
         """
-        return self._store(cleaning.dedup_first(self.prepared, cleaning.DEDUP_KEYS))
+        return self._store(cleaning.dedup_first(self.prepared, cleaning.DEDUP_KEYS), "kept")
 
-    def _store(self, df: DataFrame) -> DataFrame:
+    def _store(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` as a Parquet table in the shared checkpoint folder and
+        read it back: later stages get column pruning and filter pushdown on
+        it, and a lost executor recomputes nothing before this point."""
         if not self.materialize:
             return df
-        checkpoint_root(self.spark)
-        return df.checkpoint(eager=True)
+        if self._stage_root is None:
+            self._stage_root = work_dir(self.spark, "stages")
+        path = f"{self._stage_root}/{name}"
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
 
     @cached_property
     def medians(self) -> DataFrame:
-        return cleaning.exact_median_table(self.kept, cleaning.MEDIAN_KEYS, "streams")
+        return self._store(cleaning.exact_median_table(self.kept, cleaning.MEDIAN_KEYS, "streams"), "medians")
 
     @cached_property
     def clean(self) -> DataFrame:
@@ -82,20 +89,29 @@ class ChartModel:
     def joined(self) -> DataFrame:
         """Cleaned entries with track columns, stored once: the score maxima and
         every aggregate read it."""
-        return self._store(enrich.enrich_tracks(self.clean, self.dimension))
+        return self._store(enrich.enrich_tracks(self.clean, self.dimension), "joined")
 
     @cached_property
     def enriched(self) -> DataFrame:
-        return enrich.success_score(self.joined, self.config.score_weights).select(
+        joined = self.joined
+        if self.materialize:
+            # Two numbers: fetch them once instead of re-running the subquery
+            # every time the scored table is read.
+            top = enrich.score_maxima(joined).first()
+            maxima = (top["max_log_streams"] or 0.0, top["max_log_followers"] or 0.0)
+        else:
+            maxima = (None, None)
+        return enrich.success_score(joined, self.config.score_weights, *maxima).select(
             *enrich.ENRICHED_COLUMNS
         )
 
     @cached_property
     def kpis(self) -> DataFrame:
         c = self.config
-        return kpis.genre_kpis(self.enriched, c.base_year, c.success_cutoff, c.potential_weights)
+        table = kpis.genre_kpis(self.enriched, c.base_year, c.success_cutoff, c.potential_weights)
+        return self._store(table.coalesce(1), "genre_kpis")
 
     @cached_property
     def market_trends(self) -> DataFrame:
-        # Joins keep the row count, so trends need only the cleaned entries.
-        return kpis.market_trends(self.clean)
+        # Joins keep the row count, so the stored joined entries serve.
+        return kpis.market_trends(self.joined)
