@@ -321,3 +321,43 @@ SELECT track_id, date, year, market, title, artist, rank, streams, url, region,
   popularity, artist_followers, release_date, top10_dummy, top50_dummy, genre_harmonized, success_score
 FROM ({ENRICH_CHART_FACTS_SQL}) e
 """
+
+_FEATURES = ["energy", "danceability", "valence", "tempo", "acousticness", "instrumentalness",
+             "speechiness", "liveness"]
+
+FEATURE_CORRELATION_SQL = f"""
+WITH e AS ({ENRICH_CHART_FACTS_SQL})
+""" + " UNION ALL ".join(
+    f"SELECT '{a}' AS feature_a, '{b}' AS feature_b, "
+    f"count(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL) AS n, "
+    f"CASE WHEN count(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL) >= 2 "
+    f"AND var_pop({a}) FILTER (WHERE {b} IS NOT NULL) > 0 AND var_pop({b}) FILTER (WHERE {a} IS NOT NULL) > 0 "
+    f"THEN corr({a}, {b}) END AS r FROM e"
+    for a in _FEATURES for b in _FEATURES
+)
+
+HEADLINE_KPIS_SQL = f"""
+WITH k AS ({GENRE_KPIS_SQL}),
+e AS ({ENRICH_CHART_FACTS_SQL}),
+s AS (SELECT market, year, avg(shannon_diversity) AS d, avg(growth_momentum_index) AS g FROM k GROUP BY market, year)
+SELECT (SELECT avg(d) FROM s) AS diversity,
+       (SELECT avg(g) FROM s) AS growth,
+       (SELECT coalesce(100.0 * count(*) FILTER (WHERE success_score >= 65) / nullif(count(*), 0), 0) FROM e)
+         AS success_rate_percent,
+       (SELECT genre_harmonized FROM k GROUP BY genre_harmonized
+        ORDER BY avg(market_share_percent) DESC, genre_harmonized LIMIT 1) AS top_genre
+"""
+
+TOP_GENRE_SHARES_SQL = f"""
+WITH k AS ({GENRE_KPIS_SQL}),
+per AS (
+  SELECT genre_harmonized, market, avg(market_share_percent) AS mean_share,
+         avg(growth_momentum_index) AS mean_growth, avg(shannon_diversity) AS mean_diversity
+  FROM k GROUP BY genre_harmonized, market
+),
+best AS (
+  SELECT genre_harmonized FROM per GROUP BY genre_harmonized
+  ORDER BY avg(mean_share) DESC, genre_harmonized LIMIT 5
+)
+SELECT * FROM per WHERE genre_harmonized IN (SELECT genre_harmonized FROM best)
+"""

@@ -27,6 +27,9 @@ PAIRS = [
     ("danceability_energy_regression", S.DANCEABILITY_ENERGY_REGRESSION_SQL),
     ("score_histogram", S.SCORE_HISTOGRAM_SQL),
     ("other_share_alert", S.OTHER_SHARE_ALERT_SQL),
+    ("feature_correlation", S.FEATURE_CORRELATION_SQL),
+    ("headline_kpis", S.HEADLINE_KPIS_SQL),
+    ("top_genre_shares", S.TOP_GENRE_SHARES_SQL),
 ]
 
 
