@@ -37,9 +37,9 @@ def source_targets(sizes: DataFrame, most: float = MOST_REPEATS) -> DataFrame:
     )
     # The level if this source and all after it stay below their limits: the
     # first source for which that holds sets it for all.
-    levels = sizes.select("*", level.alias("own_level"), room.alias("room"))
+    levels = sizes.select("*", level.alias("own_level"), room.alias("room"), F.row_number().over(by_fill).alias("place"))
     fits = F.col("own_level") * F.col("weight") <= F.col("room")
-    common = F.min(F.when(fits, F.struct(F.col("room") / F.col("weight"), F.col("own_level").alias("level")))).over(every)["level"]
+    common = F.min(F.when(fits, F.struct("place", "own_level"))).over(every)["own_level"]
     target = F.least(F.col("room"), F.coalesce(common * F.col("weight"), F.col("room")))
     return levels.select("source", "source_size", "weight", target.alias("target"))
 
