@@ -7,7 +7,6 @@ the fact rows, and compiles the ordered rules into one native expression.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,10 +67,6 @@ NUMERIC_META = [
     "top50_dummy",
 ]
 
-# Guard for rules compiled into one expression; rule tables are configuration.
-MAX_RULES = 5000
-
-
 def first_track_rows(meta: DataFrame, order: str = "ord") -> DataFrame:
     """The first metadata row (smallest ``order``) of every track with an id."""
     uri = next((c for c in URI_CANDIDATES if c in meta.columns), None)
@@ -100,41 +95,32 @@ def audio_columns(rows: DataFrame) -> DataFrame:
     return with_parsed_numbers(df, bounds).withColumns(absent)
 
 
-def load_rules(rules: DataFrame, key: str, value: str, limit: int = MAX_RULES) -> list[tuple]:
-    """Read a small ordered rule table; refuses tables beyond ``limit`` rows."""
-    rows = rules.select("priority", key, value).orderBy("priority").limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"rule table holds more than {limit} rules")
-    return [(r[0], r[1], r[2]) for r in rows]
+def ordered_rules(rules: DataFrame) -> Column:
+    """All rules as one array in order of priority.  Add it to a table as a column
+    of its own, which the functions that apply the rules can then take."""
+    others = [c for c in rules.columns if c != "priority"]
+    return rules.agg(F.sort_array(F.collect_list(F.struct("priority", *others)))).scalar()
 
 
-def harmonize_expression(genre: Column, rules: Sequence[tuple[int, str, str]]) -> Column:
+def harmonize_expression(genre: Column, rules: Column) -> Column:
     """Category of a genre text: exact key first, else the first rule (by
     priority) whose key is a substring, else ``Other``; NULL text is ``Other``."""
     g = F.lower(strip_unicode(genre))
-    if not rules:
-        return F.lit(OTHER)
-    exact = F.try_element_at(
-        F.create_map(*[F.lit(x) for _, k, c in rules for x in (k, c)]), g
-    )
-    chain = None
-    for _, k, c in rules:
-        cond = F.contains(g, F.lit(k))
-        chain = F.when(cond, F.lit(c)) if chain is None else chain.when(cond, F.lit(c))
-    return F.coalesce(exact, chain, F.lit(OTHER))
+    exact = F.get(F.filter(rules, lambda r: r["key"] == g), F.lit(0))
+    inside = F.get(F.filter(rules, lambda r: F.contains(g, r["key"])), F.lit(0))
+    return F.coalesce(exact["category"], inside["category"], F.lit(OTHER))
 
 
-def track_dimension(meta: DataFrame, genre_rules: DataFrame | None, order: str = "ord") -> DataFrame:
+def track_dimension(meta: DataFrame, genre_rules: DataFrame, order: str = "ord") -> DataFrame:
     """One row per track: audio features, metadata, raw genre and category."""
     rows = first_track_rows(meta, order)
-    df = audio_columns(rows)
+    df = audio_columns(rows).withColumn("_rules", ordered_rules(genre_rules))
     genre_col = next((c for c in ("Genre", "genre") if c in df.columns), None)
     genre = F.col(genre_col) if genre_col else F.lit(None).cast("string")
-    rules = load_rules(genre_rules, "key", "category") if genre_rules is not None else []
     return df.select(
         *AUDIO_COLUMNS,
         genre.alias("genre"),
-        harmonize_expression(genre, rules).alias("genre_harmonized"),
+        harmonize_expression(genre, F.col("_rules")).alias("genre_harmonized"),
     )
 
 

@@ -1,4 +1,4 @@
-"""Dashboard queries over the genre KPI table, the enriched chart entries and
+"""Insight queries over the genre KPI table, the enriched chart entries and
 the high-potential tracks: slices, headline figures, top genres, correlation,
 regression, histograms, samples and ranked track lists.
 
@@ -170,6 +170,13 @@ def top_genre_shares(
     return per.join(F.broadcast(best), "genre_harmonized", "left_semi")
 
 
+def _varies(a: Column, b: Column) -> Column:
+    """Whether ``a`` has two values or more where both are known.  Sums of squares
+    don't tell: rounding leaves them above 0 for a constant."""
+    known = F.when(a.isNotNull() & b.isNotNull(), a)
+    return F.min(known) < F.max(known)
+
+
 def feature_correlation(
     facts: DataFrame, markets: Sequence[str] | None = None, features: Sequence[str] = CORRELATION_FEATURES
 ) -> DataFrame:
@@ -185,12 +192,14 @@ def feature_correlation(
             F.regr_sxx(y, x).alias(f"sxx{idx}"),
             F.regr_syy(y, x).alias(f"syy{idx}"),
             F.regr_sxy(y, x).alias(f"sxy{idx}"),
+            _varies(x, y).alias(f"dx{idx}"),
+            _varies(y, x).alias(f"dy{idx}"),
         ]
     sums = e.agg(*aggs)
     cells = []
     for idx, (a, b) in enumerate(pairs):
         n, sxx, syy, sxy = (F.col(f"{p}{idx}") for p in ("n", "sxx", "syy", "sxy"))
-        defined = (n >= 2) & (sxx > 0) & (syy > 0)
+        defined = (n >= 2) & F.col(f"dx{idx}") & F.col(f"dy{idx}")
         r = F.when(defined, F.lit(1.0) if a == b else sxy / F.sqrt(sxx * syy))
         cells.append(F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), n.alias("n"), r.alias("r")))
         if a != b:
@@ -214,12 +223,14 @@ def danceability_energy_regression(
         F.regr_avgy(yc, xc).alias("_my"),
         F.min(F.when(both, xc)).alias("x_min"),
         F.max(F.when(both, xc)).alias("x_max"),
+        _varies(yc, xc).alias("_dy"),
     )
-    fit = (F.col("n") >= 3) & (F.col("_sxx") > 0)
+    x_varies = F.col("x_min") < F.col("x_max")
+    fit = (F.col("n") >= 3) & x_varies
     slope = F.col("_sxy") / F.col("_sxx")
     r2 = F.when(
-        (F.col("n") >= 3) & (F.col("_syy") > 0),
-        F.when(F.col("_sxx") > 0, F.col("_sxy") * F.col("_sxy") / (F.col("_sxx") * F.col("_syy"))).otherwise(0.0),
+        (F.col("n") >= 3) & F.col("_dy"),
+        F.when(x_varies, F.col("_sxy") * F.col("_sxy") / (F.col("_sxx") * F.col("_syy"))).otherwise(0.0),
     )
     return g.select(
         "market",

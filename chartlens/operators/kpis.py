@@ -120,7 +120,7 @@ def genre_diversity(facts: DataFrame) -> DataFrame:
     c = c.withColumn("p", F.col("n") / F.sum("n").over(per_slice))
     return c.groupBy("year", "market").agg(
         F.count(F.lit(1)).alias("genres"),
-        round_half_even(-F.sum(F.col("p") * F.log(F.col("p") + F.lit(1e-12))), 3).alias("shannon_diversity"),
+        (round_half_even(-F.sum(F.col("p") * F.log(F.col("p") + F.lit(1e-12))), 3) + F.lit(0.0)).alias("shannon_diversity"),
     )
 
 

@@ -39,10 +39,6 @@ INGEST_COLUMNS = [
     "weight",
 ]
 
-# Guard for keyword rules compiled into one expression.
-MAX_KEYWORD_RULES = 1000
-
-
 def slot_start(ts: str | Column, seconds: int = SLOT_SECONDS) -> Column:
     """``ts`` floored to a clock-aligned slot of ``seconds`` (UTC)."""
     c = F.col(ts) if isinstance(ts, str) else ts
@@ -142,10 +138,15 @@ def slot_snapshots(parsed: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_tracks(parsed: DataFrame, source: str, limit: int = 10) -> DataFrame:
-    """Track rows (pos <= limit) of the chosen snapshot of each market and slot."""
-    chosen = slot_snapshots(parsed.where(F.col("source") == source)).select("fetch_id")
-    return track_rows(parsed.join(chosen, "fetch_id", "left_semi"), limit)
+def snapshot_tracks(parsed: DataFrame, source: str | None = None, limit: int = 10) -> DataFrame:
+    """Track rows (pos <= limit) of the chosen snapshot of each market and slot, of
+    one source or of both.  The choice is that of :func:`slot_snapshots`."""
+    rows = parsed.where(F.col("status") == "ok")
+    if source is not None:
+        rows = rows.where(F.col("source") == source)
+    first = Window.partitionBy("source", "market", "slot_start").orderBy("fetched_at", "fetch_id")
+    chosen = rows.withColumn("_place", F.row_number().over(first)).where(F.col("_place") == 1).drop("_place")
+    return track_rows(chosen, limit)
 
 
 def catalog_feed_tracks(parsed: DataFrame, limit: int = 10) -> DataFrame:
@@ -167,44 +168,22 @@ def _chosen(markets: Sequence[str] | None) -> list[str]:
 def live_feed_union(parsed: DataFrame, markets: Sequence[str] | None = None, limit: int = 10) -> DataFrame:
     """Catalog and plays snapshot tracks of the chosen markets, stacked per slot
     with their feed weights; duplicates stay."""
-    chosen = _chosen(markets)
-    parts = [
-        snapshot_tracks(parsed.where(F.col("market").isin(chosen)), src, limit)
-        for src in (CATALOG, PLAYS)
-    ]
-    cols = ["slot_start", "source", "market", "pos", "name", "artist", "weight"]
-    return parts[0].select(*cols).unionByName(parts[1].select(*cols))
-
-
-def load_keyword_rules(rules: DataFrame, limit: int = MAX_KEYWORD_RULES) -> list[tuple[int, str, list[str]]]:
-    """Read the small ordered keyword rule table; refuses oversized tables."""
-    rows = rules.select("priority", "category", "keywords").orderBy("priority").limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"keyword rule table holds more than {limit} rules")
-    return [(r[0], r[1], list(r[2] or [])) for r in rows]
-
-
-def keyword_genre(name: Column, artist: Column, rules: Sequence[tuple[int, str, list[str]]]) -> Column:
-    """Category of the first rule (by priority) with a keyword inside
-    ``lower(name + ' ' + artist)``; else ``Other``.  No word boundaries."""
-    text = F.lower(F.concat(F.coalesce(name, F.lit("")), F.lit(" "), F.coalesce(artist, F.lit(""))))
-    chain = None
-    for _, category, keywords in rules:
-        if not keywords:
-            continue
-        hit = None
-        for kw in keywords:
-            c = F.contains(text, F.lit(kw))
-            hit = c if hit is None else (hit | c)
-        chain = F.when(hit, F.lit(category)) if chain is None else chain.when(hit, F.lit(category))
-    return F.lit(OTHER) if chain is None else chain.otherwise(F.lit(OTHER))
-
-
-def feed_track_keyword_genres(tracks: DataFrame, rules: Sequence[tuple[int, str, list[str]]]) -> DataFrame:
-    return tracks.select(
-        "fetch_id", "pos", "name", "artist",
-        keyword_genre(F.col("name"), F.col("artist"), rules).alias("genre"),
-    )
+    rows = snapshot_tracks(parsed.where(F.col("market").isin(_chosen(markets))), limit=limit)
+    return rows.select("slot_start", "source", "market", "pos", "name", "artist", "weight")
+
+
+def with_keyword_genre(tracks: DataFrame, rules: Column) -> DataFrame:
+    """``tracks`` with ``genre``: the category of the first rule (by priority) with a
+    keyword inside ``lower(name + ' ' + artist)``; else ``Other``.  No word
+    boundaries.  ``rules`` comes from ``dimensions.ordered_rules``."""
+    text = F.lower(F.concat(F.coalesce("name", F.lit("")), F.lit(" "), F.coalesce("artist", F.lit(""))))
+    hits = F.filter("_rules", lambda r: F.exists(r["keywords"], lambda k: F.contains(F.col("_text"), k)))
+    genre = F.coalesce(F.get(hits, F.lit(0))["category"], F.lit(OTHER))
+    return tracks.withColumns({"_rules": rules, "_text": text}).withColumn("genre", genre).drop("_rules", "_text")
+
+
+def feed_track_keyword_genres(tracks: DataFrame, rules: Column) -> DataFrame:
+    return with_keyword_genre(tracks, rules).select("fetch_id", "pos", "name", "artist", "genre")
 
 
 MARKET_ORDER = {m: i for i, m in enumerate(MARKETS)}
@@ -232,14 +211,14 @@ def live_top_tracks(parsed: DataFrame, markets: Sequence[str] | None = None, k:
 
 def live_genre_weighted_share(
     parsed: DataFrame,
-    rules: Sequence[tuple[int, str, list[str]]],
+    rules: Column,
     markets: Sequence[str] | None = None,
     by_market: bool = False,
 ) -> DataFrame:
     """Per slot (and market if ``by_market``): each keyword genre's percent of
     the slot's summed feed weights."""
     union = live_feed_union(parsed, markets)
-    classified = union.withColumn("genre", keyword_genre(F.col("name"), F.col("artist"), rules))
+    classified = with_keyword_genre(union, rules)
     keys = (["market"] if by_market else []) + ["slot_start"]
     sums = classified.groupBy(*keys, "genre").agg(F.sum("weight").alias("weight_sum"))
     total = F.sum("weight_sum").over(Window.partitionBy(*keys))
@@ -283,7 +262,7 @@ def compare_with_history(shares: DataFrame, history: DataFrame, band: float = 2.
 def live_genre_deviation(
     parsed: DataFrame,
     kpis: DataFrame,
-    rules: Sequence[tuple[int, str, list[str]]],
+    rules: Column,
     markets: Sequence[str] | None = None,
     band: float = 2.0,
 ) -> DataFrame:
@@ -297,14 +276,14 @@ def live_genre_deviation(
 def live_genre_deviation_by_market(
     parsed: DataFrame,
     kpis: DataFrame,
-    rules: Sequence[tuple[int, str, list[str]]],
+    rules: Column,
     markets: Sequence[str] = MARKETS,
     band: float = 2.0,
 ) -> DataFrame:
     """Each market's live mix against its own history, all markets in one plan."""
     frames = parsed.where(F.col("market").isin(list(markets)))
     union = live_feed_union(frames, markets)
-    classified = union.withColumn("genre", keyword_genre(F.col("name"), F.col("artist"), rules))
+    classified = with_keyword_genre(union, rules)
     sums = classified.groupBy("market", "slot_start", "genre").agg(F.sum("weight").alias("weight_sum"))
     total = F.sum("weight_sum").over(Window.partitionBy("market", "slot_start"))
     shares = sums.withColumn("current_share", F.lit(100.0) * F.col("weight_sum") / total)

@@ -1,90 +1,64 @@
 """Exact and approximate medians that scale with the data.
 
-``exact_medians`` never sorts a whole group in one task.  Rows are reduced to
-distinct values with counts (map-side combine), the values of each group are
-spread over ``buckets`` equal-width value ranges, a running count over the
-small bucket table finds the bucket(s) holding the middle position, and only the
-distinct values of those buckets are ranked.  A value repeated by a third of
-all rows is one row of the count table, so hot values cost nothing extra.
+``exact_medians`` never sorts a whole group in one task.  Approximate quantiles
+just below and above the middle come from mergeable sketches; only the values
+between them, about a hundredth of a group, are counted and ranked exactly.  A
+value repeated by a third of all rows is one row of these counts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_GLOBAL = "_all"
+# Quantiles around the median; the sketches' rank error is far smaller.
+BAND = (0.495, 0.505)
 
 
-def exact_medians(
-    df: DataFrame, keys: Sequence[str], value: str | Column, buckets: int = 4096
-) -> DataFrame:
+def _with_groups(df: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """``df`` joined to one row per group, which is broadcast: callers group by few
+    keys, such as years and markets.  NULL keys equal each other."""
+    renamed = F.broadcast(groups.withColumnsRenamed({k: f"_g_{k}" for k in keys}))
+    if not keys:
+        return df.crossJoin(renamed)  # a single row
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_g_{k}")) for k in keys])
+    return df.join(renamed, same, how).drop(*[f"_g_{k}" for k in keys])
+
+
+def exact_medians(df: DataFrame, keys: Sequence[str], value: str | Column) -> DataFrame:
     """Exact median of the non-NULL ``value`` per key (mean of the two middle
     values for an even count) with ``n`` (non-NULL values) and ``missing``.
 
     Returns ``keys, n, missing, median``; a key with only NULL values has
-    ``n = 0`` and a NULL median.  ``keys`` may be empty for one global row.
+    ``n = 0`` and a NULL median.  ``keys`` may be empty for one global row.  The
+    number of groups must be small, as one row for each is broadcast.
     """
     keys = list(keys)
     v = value if isinstance(value, Column) else F.col(value)
     base = df.select(*keys, v.cast("double").alias("_v"))
-    if not keys:
-        base = base.withColumn(_GLOBAL, F.lit(0))
-        group = [_GLOBAL]
-    else:
-        group = keys
-
-    counts = base.groupBy(*group, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    stats = counts.groupBy(*group).agg(
-        F.sum(F.when(F.col("_v").isNotNull(), F.col("_c")).otherwise(0)).alias("n"),
-        F.sum(F.when(F.col("_v").isNull(), F.col("_c")).otherwise(0)).alias("missing"),
-        F.min("_v").alias("_lo"),
-        F.max("_v").alias("_hi"),
-    )
-    present = counts.where(F.col("_v").isNotNull()).join(
-        stats.select(*group, "_lo", "_hi", "n"), group
+    stats = base.groupBy(*keys).agg(
+        F.count("_v").alias("n"),
+        F.count_if(F.col("_v").isNull()).alias("missing"),
+        F.percentile_approx("_v", list(BAND), 10000).alias("_band"),
     )
-    width = F.col("_hi") - F.col("_lo")
-    bucket = F.when(
-        width > 0,
-        F.least(F.floor((F.col("_v") - F.col("_lo")) / width * buckets), F.lit(buckets - 1)),
-    ).otherwise(F.lit(0))
-    present = present.withColumn("_b", bucket.cast("int"))
-    lo_pos = F.floor((F.col("n") + 1) / 2)
-    hi_pos = F.ceil((F.col("n") + 1) / 2)
+    low, high = F.col("_band")[0], F.col("_band")[1]
+    near = _with_groups(base.where(F.col("_v").isNotNull()), stats.select(*keys, "n", "_band"), keys).where(F.col("_v") <= high)
+    # Values below the band are only counted: they share one row without a value.
+    counts = near.groupBy(*keys, "n", F.when(F.col("_v") >= low, F.col("_v")).alias("_in")).agg(F.count(F.lit(1)).alias("_c"))
+    upto = Window.partitionBy(*keys).orderBy(F.col("_in").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counts.withColumn("_end", F.sum("_c").over(upto))
 
-    bucket_totals = present.groupBy(*group, "_b").agg(
-        F.sum("_c").alias("_bc"), F.first("n").alias("n")
-    )
-    running = Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
-    bucket_totals = bucket_totals.withColumn("_end", F.sum("_bc").over(running)).withColumn(
-        "_start", F.col("_end") - F.col("_bc")
-    )
+    def at(position: Column) -> Column:
+        return F.max(F.when((F.col("_end") - F.col("_c") < position) & (position <= F.col("_end")), F.col("_in")))
 
-    def inside(pos: Column, start: str, end: str) -> Column:
-        return (F.col(start) < pos) & (pos <= F.col(end))
-
-    targets = bucket_totals.where(
-        inside(lo_pos, "_start", "_end") | inside(hi_pos, "_start", "_end")
-    ).select(*group, "_b", "_start")
-    candidates = present.join(targets, [*group, "_b"])
-    within = Window.partitionBy(*group, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    candidates = candidates.withColumn("_cum", F.col("_start") + F.sum("_c").over(within)).withColumn(
-        "_prev", F.col("_cum") - F.col("_c")
-    )
-    picked = candidates.groupBy(*group).agg(
-        F.max(F.when(inside(lo_pos, "_prev", "_cum"), F.col("_v"))).alias("_m_lo"),
-        F.max(F.when(inside(hi_pos, "_prev", "_cum"), F.col("_v"))).alias("_m_hi"),
-    )
-    out = stats.join(picked, group, "left").select(
-        *keys,
-        F.col("n").cast("bigint").alias("n"),
-        F.col("missing").cast("bigint").alias("missing"),
-        ((F.col("_m_lo") + F.col("_m_hi")) / 2).alias("median"),
-    )
-    return out
+    middle = (F.col("n") + 1) / 2
+    medians = ranked.groupBy(*keys).agg(((at(F.floor(middle)) + at(F.ceil(middle))) / 2).alias("median"))
+    if not keys:
+        return stats.select("n", "missing", medians.scalar().alias("median"))
+    return _with_groups(stats.select(*keys, "n", "missing"), medians, keys, "left")
 
 
 def approx_medians(

@@ -17,6 +17,8 @@ from chartlens.operators import cleaning, insights, kpis, quality
 from chartlens.operators.dimensions import first_track_rows
 from chartlens.operators.stats import approx_medians
 from chartlens.plans.model import ChartModel
+from chartlens.plans.storage import OutputStore
+from chartlens.session import work_dir
 
 
 def _model(spark: SparkSession, data_dir: str, config: JobConfig | None = None) -> ChartModel:
@@ -38,9 +40,16 @@ def build_genre_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return _model(spark, data_dir).genre_dimension
 
 
-def enrich_chart_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned entries with track features, genre category and success score."""
-    return _model(spark, data_dir).enriched
+def enrich_chart_facts(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Cleaned entries with track features, genre category and success score.
+
+    Stored as table ``enriched``, partitioned by year and market, under
+    ``store_root`` (a new folder by default); a rerun replaces it.
+    """
+    facts = _model(spark, data_dir).enriched
+    store = OutputStore(spark, store_root or work_dir(spark, "enriched"))
+    store.publish({"enriched": (facts, ["year", "market"])})
+    return store.read("enriched", facts.schema).select(*facts.columns)
 
 
 def genre_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,12 +77,17 @@ def genre_growth_index(spark: SparkSession, data_dir: str, base_year: int = 2017
     return kpis.genre_growth_index(_model(spark, data_dir).enriched, base_year)
 
 
-def high_potential_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per (track, market) over the two latest years, tracks with >= 1000 streams."""
+def high_potential_tracks(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Per (track, market) over the two latest years, tracks with >= 1000 streams.
+
+    Stored as table ``high_potential`` under ``store_root`` (a new folder by
+    default); a rerun replaces it.
+    """
     m = _model(spark, data_dir)
-    return kpis.high_potential_tracks(
-        m.enriched, m.config.min_high_potential_streams, m.config.latest_years
-    )
+    tracks = kpis.high_potential_tracks(m.enriched, m.config.min_high_potential_streams, m.config.latest_years)
+    store = OutputStore(spark, store_root or work_dir(spark, "high-potential"))
+    store.publish({"high_potential": (tracks, [])})
+    return store.read("high_potential", tracks.schema).orderBy(F.desc("success_score"))
 
 
 def validate_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,7 +104,7 @@ class Journal:
         self._last = None
 
     def add(self, action, source, target, description, before=None, after=None, extra=None):
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        now = dt.datetime.now(dt.timezone.utc)
         if self._last is not None and now <= self._last:
             now = self._last + dt.timedelta(microseconds=1)
         self._last = now

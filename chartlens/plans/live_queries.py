@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartlens.config import MARKETS
 from chartlens.operators import live
+from chartlens.operators.dimensions import ordered_rules
 from chartlens.plans.model import ChartModel
+from chartlens.plans.storage import OutputStore
+from chartlens.session import work_dir
 from chartlens.sources.tables import ChartInputs
 
 
@@ -22,12 +25,20 @@ def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _rules(spark: SparkSession, data_dir: str):
-    return live.load_keyword_rules(ChartInputs(spark, data_dir).keyword_rules)
+    return ordered_rules(ChartInputs(spark, data_dir).keyword_rules)
 
 
-def live_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per listed track of every distinct landed fetch."""
-    return live.live_feed_ingest(ChartInputs(spark, data_dir).raw_feed)
+def live_feed_ingest(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """One row per listed track of every distinct landed fetch.
+
+    The rows are stored as table ``live_tracks`` under ``store_root`` (a new folder
+    by default), next to ``quarantine``, which names each fetch without rows.  A
+    rerun replaces both.
+    """
+    raw = ChartInputs(spark, data_dir).raw_feed
+    store = OutputStore(spark, store_root or work_dir(spark, "live-feed"))
+    store.publish({"live_tracks": (live.live_feed_ingest(raw), []), "quarantine": (live.feed_quarantine(raw), [])})
+    return store.read("live_tracks")
 
 
 def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,14 +38,16 @@ def build_session(
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be a store every executor sees.  Only when the
-    session names none (a local run or a test) a private folder is made and set.
+    On a cluster this must be a store every executor sees, so it has to be set.
+    Only a local run or a test gets a private folder when the session names none.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext._jsc.sc().conf().get("spark.checkpoint.dir", "")
     if configured:
         return configured.rstrip("/")
+    if spark.sparkContext.master.split("[")[0] != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="chartlens-")
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)

@@ -132,19 +132,6 @@ def read_table(
     return out
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer splits than the cluster has cores.
-
-    Small files (one Parquet row group) would otherwise run all row-local
-    parsing in one task.  Large inputs already have at least as many splits as
-    cores, so for them this adds no shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
@@ -163,11 +150,11 @@ class ChartInputs:
 
     @property
     def charts(self) -> DataFrame:
-        return spread_small_input(load(self.spark, self.data_dir, "charts", required=True))
+        return load(self.spark, self.data_dir, "charts", required=True)
 
     @property
     def track_meta(self) -> DataFrame:
-        return spread_small_input(load(self.spark, self.data_dir, "track_meta", required=False))
+        return load(self.spark, self.data_dir, "track_meta", required=False)
 
     @property
     def extra_audio(self) -> DataFrame:
@@ -175,12 +162,12 @@ class ChartInputs:
 
     @property
     def genre_rules(self) -> DataFrame:
-        return load(self.spark, self.data_dir, "genre_rules", required=False)
+        return load(self.spark, self.data_dir, "genre_rules")
 
     @property
     def keyword_rules(self) -> DataFrame:
-        return load(self.spark, self.data_dir, "keyword_rules", required=False)
+        return load(self.spark, self.data_dir, "keyword_rules")
 
     @property
     def raw_feed(self) -> DataFrame:
-        return spread_small_input(load(self.spark, self.data_dir, "raw_feed", required=True))
+        return load(self.spark, self.data_dir, "raw_feed", required=True)

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -62,7 +62,7 @@ def merge_feed_batch(
     batch_id: int,
     out_root: str,
     history: DataFrame | None = None,
-    rules: Sequence | None = None,
+    rules: Column | None = None,
     markets: Sequence[str] | None = None,
     band: float = 2.0,
 ) -> None:
@@ -90,7 +90,7 @@ def merge_feed_batch(
         affected = merged.join(slots, "slot_start", "left_semi").select(
             "pick.fetch_id", "source", "market", "pick.fetched_at", "pick.payload"
         )
-        fresh = live.live_genre_deviation(live.parsed_fetches(affected), history, rules or [], markets, band)
+        fresh = live.live_genre_deviation(live.parsed_fetches(affected), history, rules, markets, band)
         previous = _read(store, "deviation")
         kept = None if previous is None else previous.join(slots, "slot_start", "left_anti")
         result = fresh.select(*DEVIATION_COLUMNS)
@@ -108,7 +108,7 @@ def start_feed_stream(
     out_root: str,
     checkpoint: str,
     history: DataFrame | None = None,
-    rules: Sequence | None = None,
+    rules: Column | None = None,
     markets: Sequence[str] | None = None,
     files_per_trigger: int = 1,
     available_now: bool = True,

@@ -61,7 +61,7 @@ def test_exact_medians_match_brute_force(spark):
         data.append((g, None))
     data.append((9, None))
     df = spark.createDataFrame(data, "g int, v double")
-    got = {r.g: (r.n, r.missing, r.median) for r in exact_medians(df, ["g"], "v", buckets=16).collect()}
+    got = {r.g: (r.n, r.missing, r.median) for r in exact_medians(df, ["g"], "v").collect()}
     for g in set(x for x, _ in data):
         vals = [v for x, v in data if x == g and v is not None]
         miss = sum(1 for x, v in data if x == g and v is None)

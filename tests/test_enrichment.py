@@ -16,7 +16,8 @@ RULES = [(1, "pop", "Pop"), (2, "hip hop", "Hip-Hop"), (3, "rap", "Hip-Hop"), (1
 )
 def test_genre_rules(spark, genre, expected):
     df = spark.createDataFrame([(genre,)], "g string")
-    got = df.select(dimensions.harmonize_expression(F.col("g"), RULES).alias("c")).first()["c"]
+    rules = dimensions.ordered_rules(spark.createDataFrame(RULES[::-1], "priority int, key string, category string"))
+    got = df.withColumn("r", rules).select(dimensions.harmonize_expression(F.col("g"), F.col("r")).alias("c")).first()["c"]
     assert got == expected
 
 

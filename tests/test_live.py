@@ -10,7 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from chartlens.operators import live
+from chartlens.operators.dimensions import ordered_rules
 
+RULES_DDL = "priority int, category string, keywords array<string>"
 RAW_DDL = "fetch_id bigint, source string, market string, fetched_at timestamp, payload string"
 
 
@@ -79,12 +81,12 @@ def test_slots_split_at_boundary_and_take_first(spark, raw):
 def test_keyword_priority(spark):
     rules = [(1, "Pop", ["pop", "kiss"]), (2, "Hip-Hop", ["lil ", "mc "]), (3, "Rock", ["rock", "riot"])]
     df = spark.createDataFrame([("Velvet Kiss", "Lil Ora"), ("Riot", "MC X"), ("Nada", None)], "name string, artist string")
-    got = [r.g for r in df.select(live.keyword_genre(F.col("name"), F.col("artist"), rules).alias("g")).collect()]
+    got = [r.genre for r in live.with_keyword_genre(df, ordered_rules(spark.createDataFrame(rules, RULES_DDL))).collect()]
     assert got == ["Pop", "Hip-Hop", "Other"]
 
 
 def test_weighted_share_and_status(spark):
-    rules = [(1, "Pop", ["pop"]), (2, "Rock", ["rock"])]
+    rules = ordered_rules(spark.createDataFrame([(1, "Pop", ["pop"]), (2, "Rock", ["rock"])], RULES_DDL))
     rows = [
         (10, "catalog", "DE", T1, catalog([{"name": "pop song", "popularity": 3}])),
         (11, "plays", "DE", T1, plays([{"name": "rock song", "playcount": "3", "artist": "x"}])),
