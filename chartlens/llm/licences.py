@@ -44,7 +44,10 @@ def _examples(spark: SparkSession, paragraphs: DataFrame, most: int) -> DataFram
     other text with and without words that notices use."""
     known = [(text, family) for family, texts in NOTICES.items() for text in texts] + [(t, UNKNOWN) for t in OTHER_SENTENCES]
     seeds = spark.createDataFrame([(i, *row) for i, row in enumerate(known)], "place int, text string, family string")
-    picked = paragraphs.select(F.col("text").alias("around")).where(~F.col("around").rlike(CUES)).orderBy(F.xxhash64("around")).limit(most)
+    others = paragraphs.select(F.col("text").alias("around"), F.xxhash64("text").alias("hash")).where(~F.col("around").rlike(CUES))
+    # The smallest hash of each of ``most`` classes: no sort, and bounded for the broadcast.
+    least = others.groupBy(F.pmod("hash", F.lit(most)).alias("class")).agg(F.min("hash").alias("hash")).select("hash")
+    picked = others.join(F.broadcast(least), "hash").dropDuplicates(["hash"])
     cut = F.split("around", r"\s+")
     some = picked.withColumn("draw", F.abs(F.xxhash64("around", F.lit(1)))).select(
         (F.col("draw") % len(known)).cast("int").alias("place"), F.array_join(F.slice(cut, 1, 6), " ").alias("around"), "draw",
