@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlens.llm.components import connected_components
-from chartlens.llm.staging import staged
+from chartlens.llm.staging import free_name, staged
 
 HASH_SEED = 42
 CODE_BITS = 23
@@ -127,6 +127,15 @@ def fingerprint_links(prints: DataFrame, distance: int) -> DataFrame:
     return homes.join(copies, (homes["anchor"] == copies["anchor"]) & near).select("a", "b")
 
 
+def _roots(rows: DataFrame, distance: int) -> DataFrame:
+    """``fp, least, root``: the smallest id of each fingerprint in ``doc_id, fp``, and
+    the fingerprint that names its component."""
+    prints = rows.groupBy("fp").agg(F.min("doc_id").alias("least"))
+    roots = connected_components(fingerprint_links(prints.select("fp"), distance))
+    placed = prints.join(roots, prints["fp"] == roots["node"], "left")
+    return staged(placed.select("fp", "least", F.coalesce("root", "fp").alias("root")), "components")
+
+
 def near_duplicate_groups(
     docs: DataFrame, text: str = "text", doc_id: str = "doc_id", shingle: int = 3, distance: int = 2
 ) -> DataFrame:
@@ -139,12 +148,7 @@ def near_duplicate_groups(
     Repeated rows are returned as often as they occur.
     """
     rows = staged(docs.select(F.col(doc_id).alias("doc_id"), simhash_column(text, shingle).alias("fp")), "fingerprints")
-    prints = rows.groupBy("fp").agg(F.min("doc_id").alias("least"))
-    roots = connected_components(fingerprint_links(prints.select("fp"), distance))
-    placed = prints.join(roots, prints["fp"] == roots["node"], "left").select(
-        "fp", "least", F.coalesce("root", "fp").alias("root")
-    )
-    placed = staged(placed, "components")
+    placed = _roots(rows, distance)
     names = placed.groupBy("root").agg(F.min("least").alias("component_id"))
     of_print = placed.join(names, "root").select("fp", "component_id")
     return rows.join(of_print, "fp").select(
@@ -155,10 +159,15 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest id.
 
-    Rows that repeat this id keep one row.  Rows with a null id stay, for
-    nothing names them.
+    Rows with a null id come last in this order.  Different texts under one id
+    are documents of their own, so none is lost to another's group.  Of rows that
+    repeat both id and text, one stays.
     """
-    groups = near_duplicate_groups(docs, shingle=shingle, distance=distance)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    first = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return first.select(*docs.columns).union(docs.where("doc_id is null"))
+    key = free_name(docs.columns, "row_key")
+    # Names a row by its id and text, nulls apart from empty texts.
+    whole = F.concat_ws(":", F.col("doc_id").isNull().cast("string"), F.col("doc_id").cast("string"), "text")
+    keyed = docs.select("*", F.md5(whole.cast("binary")).alias(key))
+    rows = staged(keyed.select("doc_id", F.col(key).alias("row_key"), simhash_column("text", shingle).alias("fp")), "fingerprints")
+    of_print = rows.groupBy("fp").agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row_key")).alias("first"))
+    chosen = of_print.join(_roots(rows, distance), "fp").groupBy("root").agg(F.min("first")["row_key"].alias(key))
+    return keyed.join(chosen.select(key), key, "left_semi").dropDuplicates([key]).select(*[f"`{c}`" for c in docs.columns])

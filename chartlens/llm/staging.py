@@ -30,6 +30,14 @@ def without(df: DataFrame, *names: str) -> DataFrame:
     return df.select(*[df[f"`{c}`"] for c in df.columns if c.lower() not in taken])
 
 
+def free_name(names: list[str], wish: str) -> str:
+    """``wish``, or the first longer form of it that is not among ``names``."""
+    taken = {n.lower() for n in names}
+    while wish in taken:
+        wish += "_"
+    return wish
+
+
 def add_fields(df: DataFrame, run: Callable, fields: dict[str, str], *inputs: Column) -> DataFrame:
     """``df`` with the fields that ``run`` returns for each row.
 
@@ -38,9 +46,7 @@ def add_fields(df: DataFrame, run: Callable, fields: dict[str, str], *inputs: Co
     replaced.
     """
     kept = without(df, *fields).columns
-    made = "made"
-    while made in {c.lower() for c in kept}:
-        made += "_"
+    made = free_name(kept, "made")
     # Not deterministic in Spark's terms: a later filter then never runs it twice.
     udf = F.arrow_udf(run, ", ".join(f"{n} {t}" for n, t in fields.items())).asNondeterministic()
     out = df.select(*[df[f"`{c}`"] for c in kept], udf(*inputs).alias(made))

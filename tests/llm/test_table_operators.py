@@ -74,6 +74,14 @@ def test_near_duplicate_groups(docs, no_docs):
     assert simhash.near_duplicate_groups(no_docs).count() == simhash.drop_near_duplicates(no_docs).count() == 0
 
 
+def test_texts_under_one_id_are_kept_apart(spark):
+    one, other = "the quick brown fox jumps over the lazy dog", "many rivers flow slowly to the northern sea"
+    rows = [(5, one), (5, other), (5, one), (7, one), (None, other), (None, "a third text about nothing at all"), (None, None), (9, "")]
+    found = simhash.drop_near_duplicates(spark.createDataFrame([(*r, i) for i, r in enumerate(rows)], "doc_id long, text string, row_key int"))
+    assert found.columns == ["doc_id", "text", "row_key"]
+    assert sorted((r.doc_id or 0, r.text) for r in found.collect()) == [(0, rows[5][1]), (5, other), (5, one), (9, "")]
+
+
 def test_language_prediction_over_a_table(docs, no_docs):
     trees = langid.train_context_trees(docs)
     rows = langid.predict_language(docs, trees).collect()
