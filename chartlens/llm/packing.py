@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 #: Tokens of unpacked rests that a task holds before it packs them.
 HELD_TOKENS = 1 << 22
-#: Words whose ids a task remembers.
-WORDS_KEPT = 1 << 20
+#: Words, and stretches between spaces, whose ids a Python worker remembers.
+WORDS_KEPT = 1 << 18
+STRETCHES_KEPT = 1 << 19
 
 Piece = tuple[int, int, int]  # row, start, length
 
@@ -158,7 +159,7 @@ class WordTokens:
             return b"".join(map(self.stretches.__getitem__, stretches))
         except KeyError:
             own = dict.fromkeys(stretches)
-            if len(self.stretches) + len(own) > WORDS_KEPT // 2:
+            if len(self.stretches) + len(own) > STRETCHES_KEPT:
                 self.stretches.clear()
             self._learn([s for s in own if s not in self.stretches])
             return b"".join(map(self.stretches.__getitem__, stretches))
