@@ -4,7 +4,8 @@ Vectors are dealt into shards of bounded size by a hash of their id.  In each,
 a graph links every vector to near ones.  It starts at random and improves in
 rounds: a join brings together the neighbours of each vector's neighbours, and
 the nearest of them become its new neighbours.  A query then walks the graph of
-every shard towards larger inner products, and the best finds are merged.
+every shard towards larger inner products, from entries that lie next to every
+vector, and the best finds are merged.
 """
 
 from __future__ import annotations
@@ -21,8 +22,7 @@ SHARD = 4096
 #: Links from each vector, and rounds that improve them.
 DEGREE = 16
 ROUNDS = 5
-#: Where a search starts, how many vectors each step follows up, and steps.
-ENTRIES = 64
+#: How many vectors each step of a search follows up, and steps.
 WIDTH = 4
 STEPS = 32
 #: Queries that one task answers at a time.
@@ -82,14 +82,25 @@ def build_graph(vectors: DataFrame) -> DataFrame:
     return staged(graph, "graph")
 
 
-def _walk(x: np.ndarray, links: np.ndarray, queries: np.ndarray) -> np.ndarray:
+def _entries(links: np.ndarray) -> np.ndarray:
+    """Where searches start: vectors chosen so that every other one is linked to
+    one of them.  Groups of like vectors often link only to themselves, and no
+    walk from outside would reach them."""
+    free, entries = np.ones(len(links), bool), []
+    for node in np.random.default_rng(len(links)).permutation(len(links) - 1).tolist():
+        if free[node]:
+            entries.append(node)
+            free[links[node]] = False
+    return np.array(entries)
+
+
+def _walk(x: np.ndarray, links: np.ndarray, entries: np.ndarray, queries: np.ndarray) -> np.ndarray:
     """Inner products of the queries with all vectors met on the way, -inf for others.
     Row ``len(x)`` of ``links`` and of the vectors stands for no vector."""
     n, rows = len(x), np.arange(len(queries))[:, None]
     padded = np.vstack([x, np.zeros((1, x.shape[1]), x.dtype)])
     met = np.full((len(queries), n + 1), -np.inf, np.float32)
     open_ = np.full_like(met, -np.inf)  # met, but not yet followed up
-    entries = np.random.default_rng(n).permutation(n)[:ENTRIES]
     met[:, entries] = open_[:, entries] = queries @ x[entries].T
     for _ in range(STEPS):
         best = np.argpartition(-open_, min(WIDTH, n) - 1, axis=1)[:, :WIDTH]
@@ -118,9 +129,10 @@ def _answers(k: int, queries: pa.Table, index: pa.Table) -> pa.Table:
         places = np.arange(len(pairs)) - np.searchsorted(pairs[:, 0], pairs[:, 0])
         links = np.full((len(ids) + 1, int(places.max(initial=0)) + 1), len(ids))
         links[pairs[:, 0], places] = pairs[:, 1]
+        entries = _entries(links)
         asked, q = queries["query_id"].to_numpy(), _matrix(queries["embedding"])
         for i in range(0, len(q), 128):
-            met = _walk(x, links, q[i : i + 128])
+            met = _walk(x, links, entries, q[i : i + 128])
             for query, vector, found in zip(asked[i : i + 128], q[i : i + 128], met):
                 # A few more than k, as single precision may order close ones wrongly.
                 best = np.argpartition(-found, k + 8)[: k + 9] if len(found) > k + 9 else np.arange(len(found))
@@ -141,8 +153,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
     Both have ``vec_id`` and ``embedding``, and all vectors the same length; see
     ``usable_vectors`` for rows that take no part.  Equal scores are ranked by
     smaller ``vec_id``.  The search is approximate: with the given settings it
-    finds over nine in ten of the true neighbours, also for vectors without any
-    structure.  Of equal vectors, only the ``k + 1`` with the smallest ids enter the
+    finds over nine in ten of the true neighbours, for vectors without any
+    structure as for groups of near copies.  Of equal vectors, only the ``k + 1`` with the smallest ids enter the
     graph, as no others can be among the ``k`` nearest of anything.
     """
     vectors, queries = usable_vectors(vectors), usable_vectors(queries)

@@ -182,6 +182,24 @@ def test_vector_search_finds_the_nearest(spark):
     assert neighbours.nearest_neighbours(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def test_vector_search_reaches_groups_of_near_copies(spark):
+    draw = np.random.default_rng(5)
+    sizes = [20, 25, 50, 100, 200] * 10
+    x = np.repeat(draw.normal(size=(len(sizes), 32)), sizes, axis=0)
+    x += 0.02 * draw.normal(size=x.shape)
+    x = draw.permutation(x / np.linalg.norm(x, axis=1, keepdims=True)).astype(np.float32)
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id bigint, embedding array<float>")
+    got = defaultdict(set)
+    for r in neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0")).collect():
+        got[r["query_id"]].add(r["vec_id"])
+    exact, recall = x.astype(np.float64), []
+    for q in range(0, len(x), 20):
+        score = exact @ exact[q]
+        score[q] = -np.inf
+        recall.append(len(got[q] & set(np.argsort(-score)[:20].tolist())) / 20)
+    assert np.mean(recall) >= 0.9
+
+
 def test_chat_examples_restore_every_conversation(spark):
     marks = [r"\### Assistant: </turn> ok", "#####", "\\", "</turn>\n### user: x", ": ", "", None, "ü漢"]
     draw = random.Random(3)
