@@ -1,8 +1,9 @@
 """Pack tokenised documents into training sequences by minimum bin slack.
 
-Documents are cut only where they exceed a sequence.  What remains of them is
+Documents that exceed a sequence are cut into full ones.  What remains of them is
 combined: starting from the longest rest, a dynamic program over subset sums
-picks the lengths that fill the sequence best.
+picks the lengths that fill the sequence best.  Only if they leave a gap, another
+rest is cut to close it.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 import os
 import re
 import struct
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -59,9 +60,9 @@ def best_fill(lengths: list[int], counts: Counter, room: int) -> Counter:
 
 
 def pack_rests(rests: list[Piece], capacity: int) -> list[list[Piece]]:
-    """Groups of rests, none above ``capacity``, with as little slack as can be found.
-    What doesn't fill a sequence is cut into sequences of 2, 4, 8 ... tokens,
-    which need no padding either."""
+    """Groups of rests that add up to ``capacity``.  What is left at the end and
+    doesn't fill a sequence is cut into sequences of 1, 2, 4 ... tokens, which need
+    no padding either."""
     waiting: dict[int, list[Piece]] = defaultdict(list)
     for piece in rests:
         waiting[piece[2]].append(piece)
@@ -80,7 +81,23 @@ def pack_rests(rests: list[Piece], capacity: int) -> list[list[Piece]]:
             group += [waiting[length].pop() for _ in range(n)]
         if len(full) % 256 == 0:
             lengths = [n for n in lengths if counts[n]]
-        full += [group] if sum(p[2] for p in group) == capacity else _powers_of_two(group)
+        gap = capacity - sum(p[2] for p in group)
+        while lengths and not counts[lengths[-1]]:
+            lengths.pop()
+        if gap and lengths:
+            # All that wait are longer than the gap, or the best fill would have had them.
+            longest = lengths[-1]
+            row, start, length = waiting[longest].pop()
+            counts[longest] -= 1
+            group.append((row, start, gap))
+            left = length - gap
+            waiting[left].append((row, start + gap, left))
+            counts[left] += 1
+            at = bisect_left(lengths, left)
+            if lengths[at] != left:
+                lengths.insert(at, left)
+            gap = 0
+        full += _powers_of_two(group) if gap else [group]
     return full
 
 
@@ -203,8 +220,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id
 
     Every task packs the rows that it reads, about ``HELD_TOKENS`` tokens at a time,
     so nothing is shuffled and memory is bounded but for a single document.
-    Sequences have ``capacity`` tokens, except for the last few of each such lot,
-    which have a power of two.  Sequence ids are unique, not gapless.  Repeated
+    Sequences have ``capacity`` tokens, except for what is left at the end of each
+    such lot: less than one sequence, cut into powers of two.  Sequence ids are unique, not gapless.  Repeated
     rows are packed as often as they occur.
     """
 

@@ -161,6 +161,13 @@ def test_packed_rests_are_whole_and_need_no_padding():
         assert [p[1] for p in own] == list(np.cumsum([0, *[p[2] for p in own]])[:-1]) and sum(p[2] for p in own) == length
 
 
+@pytest.mark.parametrize("lengths", [[3001] * 1000 + [150 + 7 * i % 3900 for i in range(2000)], [2100 + 19 * i % 1900 for i in range(1000)]])
+def test_all_but_the_last_rests_fill_whole_sequences(lengths):
+    sizes = [sum(p[2] for p in g) for g in packing.pack_rests([(row, 0, n) for row, n in enumerate(lengths)], 4096)]
+    full, left = divmod(sum(lengths), 4096)
+    assert sizes.count(4096) == full and len(sizes) == full + left.bit_count()
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the tokenizer files")
 def test_remembered_words_give_the_tokenizers_ids():
     tokens = packing.WordTokens(packing.default_tokenizer())
