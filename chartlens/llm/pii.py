@@ -24,8 +24,11 @@ BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "iban", "login", "secret")
 _ORDER = {kind: i for i, kind in enumerate(KINDS)}
 
-#: Names after which an identifier or secret follows.
-IDENTIFIER_CUES = ("iban", "token", "password", "passwd", "secret", "api_key", "apikey", "access_key")
+#: Names after which an identifier or secret follows, and how it is read.
+IDENTIFIER_CUES = {
+    "iban": "iban", "password": "password", "passwd": "password", "secret": "password",
+    "token": "key", "api_key": "key", "apikey": "key", "access_key": "key",
+}
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -33,9 +36,17 @@ _IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _DIGITS = re.compile(r"[0-9]+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_IBAN = re.compile(r"[\x20:=#\"']{1,4}([A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?)(?![A-Za-z0-9])")
+_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+#: How far after its name, or after another one, an account number may start.
+_IBAN_REACH = 64
 _LOGIN = re.compile(r"([^\s/?#@:\"'<>]{1,256}:[^\s/?#@\"'<>]{1,256})@")
-_SECRET = re.compile(r"[\"']?\x20{0,2}[:=]\x20{0,2}[\"']?([A-Za-z0-9+/_=.-]{16,})")
+_KEY = re.compile(r"[\"']?\x20{0,2}[:=]\x20{0,2}[\"']?([A-Za-z0-9+/_=.-]{16,})")
+#: In quotes anything is a password; else it ends before a space or closing mark,
+#: and needs a digit or sign that sets it apart from a word.
+_PASSWORD = re.compile(
+    r"[\"']?\x20{0,2}[:=]\x20{0,2}(?:\"([^\"\n]{4,256})\"|'([^'\n]{4,256})'"
+    r"|[\"']?(?![a-z]{2,9}://)(?=[^\s\"'<>]{0,255}(?:[0-9#$%&*+@^~]|[!?][^\s\"'<>]))([^\s\"'<>]{3,255}[^\s\"'<>.,;:?)\]}]))"
+)
 
 Span = tuple[str, int, int]
 
@@ -53,14 +64,27 @@ def _iban_valid(text: str) -> bool:
     return 15 <= len(plain) <= 34 and int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
 
 
+def _next_iban(text: str, at: int) -> tuple[int, int] | None:
+    """Bounds of the first account number with a right checksum that starts within reach."""
+    last = at + _IBAN_REACH
+    while (m := _IBAN.search(text, at, last + 42)) and m.start() <= last:
+        end = m.end()
+        while end > m.start():  # capitals that follow it may look like its last groups
+            if _iban_valid(text[m.start() : end]):
+                return m.start(), end
+            end = text.rfind(" ", m.start(), end)
+        at = m.start() + 1
+    return None
+
+
 @lru_cache(maxsize=1)
 def _automaton() -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
     for cue in ("@", "+", "://", *"0123456789"):
         found.add_word(cue, ("0" if cue.isdigit() else cue, len(cue)))
-    for name in IDENTIFIER_CUES:
+    for name, cue in IDENTIFIER_CUES.items():
         for form in {name, name.upper(), name.capitalize()}:
-            found.add_word(form, ("iban" if name == "iban" else "secret", len(form)))
+            found.add_word(form, (cue, len(form)))
     found.make_automaton()
     return found
 
@@ -106,9 +130,14 @@ def find_personal_data(text: str | None) -> list[Span]:
             if m := _LOGIN.match(text, last + 1):
                 take("login", m.start(1), m.end(1), True)
         elif cue == "iban":
-            if (m := _IBAN.match(text, last + 1)) and m.start(1) >= done["iban"]:
-                take("iban", m.start(1), m.end(1), _iban_valid(m[1]))
-        elif (m := _SECRET.match(text, last + 1)) and m.start(1) >= done["secret"]:
+            at = max(last + 1, done["iban"])
+            while bounds := _next_iban(text, at):
+                take("iban", *bounds, True)
+                at = bounds[1]
+        elif cue == "password":
+            if (m := _PASSWORD.match(text, last + 1)) and m.start(m.lastindex) >= done["secret"]:
+                take("secret", *m.span(m.lastindex), True)
+        elif (m := _KEY.match(text, last + 1)) and m.start(1) >= done["secret"]:
             take("secret", m.start(1), m.end(1), any(map(str.isdigit, m[1])))
     spans.sort(key=lambda s: (s[1], _ORDER[s[0]]))
     return spans

@@ -48,6 +48,19 @@ def test_further_kinds_are_checked():
     assert found("the token was lost on the way home") == []
 
 
+@pytest.mark.parametrize(("text", "values"), [  # made-up credentials and published sample account numbers
+    ("password: hunter2024", ["hunter2024"]), ('password = "S3cret-Pass99"', ["S3cret-Pass99"]), ("Password: a$b!c, then", ["a$b!c"]),
+    ('{"password": "correct horse"}', ["correct horse"]), ("secret='x9%(]y'", ["x9%(]y"]), ("PASSWORD=pa55;word!", ["pa55;word!"]),
+    ("password: required. See page 12", []), ("Lost password: https://a.example/r/12", []), ("the secret: nobody knew!", []), ('password: "abc123', ["abc123"]),
+    ("IBAN is DE89370400440532013000", ["DE89370400440532013000"]), ("IBAN number: DE89 3704 0044 0532 0130 00.", ["DE89 3704 0044 0532 0130 00"]),
+    ("IBAN of the account:\nAT61 1904 3002 3457 3201 BIC", ["AT61 1904 3002 3457 3201"]),
+    ("IBANs: DE89370400440532013000 and GB82WEST12345698765432", ["DE89370400440532013000", "GB82WEST12345698765432"]),
+    ("IBAN is DE88370400440532013000", []),
+])
+def test_passwords_and_account_numbers_after_their_names(text, values):
+    assert [text[a:b] for k, a, b in pii.find_personal_data(text) if k in ("iban", "secret")] == values
+
+
 @pytest.mark.parametrize("text", [None, "", "9" * 200_000, "a" * 200_000 + "@", "256." * 50_000, "+1" + " " * 100_000])
 def test_personal_data_in_odd_texts(text):
     assert pii.find_personal_data(text) == []
