@@ -1,27 +1,32 @@
 """Find licence notices in texts with a trained paragraph classifier.
 
-A sparse logistic regression over words and word pairs gives each paragraph a
-licence family or ``unknown``.  A family counts only above a probability that is
-calibrated on paragraphs kept out of the training, and if the paragraph also
-resembles a known notice of that family.
+A sparse logistic regression over words and word pairs gives each passage of a
+paragraph a licence family or ``unknown``.  A family counts only above a
+probability that is calibrated on passages kept out of the training, and if the
+passage also resembles a known notice of that family.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, NGram, SQLTransformer, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlens.llm.licence_notices import NOTICES, OTHER_SENTENCES
 
 UNKNOWN = "unknown"
-#: Every notice has one of these; a paragraph without any is ``unknown`` untested.
+#: Every notice has one of these; a passage without any is ``unknown`` untested.
 CUES = r"(?i)licen[cs]|copyright|spdx|public domain|creative commons|redistribut|permission is hereby|\bGPL\b|\bCC0?\b"
+#: Words in a passage, and from the start of one to the next: whatever has up to 25
+#: words lies in one of them whole.
+PASSAGE = 32
+STEP = 8
 FEATURES = 1 << 14
 #: Share of common words, of the shorter text, that confirms a prediction.
 LEAST_LIKENESS = 0.7
@@ -34,30 +39,35 @@ class LicenceModel:
     least_probability: float
 
 
-def words_of(text: Column) -> Column:
-    """Lower-case words; a number keeps its points."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+(?:\.\p{N}+)*"), F.lit(0))
+def _known_parts(text: str, pairs: bool) -> list[str]:
+    """The different words of a built-in notice, with its word pairs if asked for."""
+    words = re.findall(r"[a-z0-9]+(?:\.[0-9]+)*", text.lower())
+    return list(dict.fromkeys(words + [f"{a} {b}" for a, b in zip(words, words[1:]) if pairs]))
 
 
 def _examples(spark: SparkSession, paragraphs: DataFrame, most: int) -> DataFrame:
     """Labelled ``text, family, held_out``: notices alone and inside other text, and
     other text with and without words that notices use."""
-    known = [(text, family) for family, texts in NOTICES.items() for text in texts] + [(t, UNKNOWN) for t in OTHER_SENTENCES]
+    known = [(text, family) for family, texts in NOTICES.items() for text in texts]
+    known += [(t, UNKNOWN) for t in OTHER_SENTENCES]
     seeds = spark.createDataFrame([(i, *row) for i, row in enumerate(known)], "place int, text string, family string")
     others = paragraphs.select(F.col("text").alias("around"), F.xxhash64("text").alias("hash")).where(~F.col("around").rlike(CUES))
     # The smallest hash of each of ``most`` classes: no sort, and bounded for the broadcast.
     least = others.groupBy(F.pmod("hash", F.lit(most)).alias("class")).agg(F.min("hash").alias("hash")).select("hash")
     picked = others.join(F.broadcast(least), "hash").dropDuplicates(["hash"])
     cut = F.split("around", r"\s+")
+    # As many words on either side as a notice can have in its passage.
+    size = lambda seed: (F.pmod(F.xxhash64("around", F.lit(seed)), F.lit(4)) * STEP).cast("int")
     some = picked.withColumn("draw", F.abs(F.xxhash64("around", F.lit(1)))).select(
-        (F.col("draw") % len(known)).cast("int").alias("place"), F.array_join(F.slice(cut, 1, 6), " ").alias("around"), "draw",
+        (F.col("draw") % len(known)).cast("int").alias("place"), "draw",
+        F.array_join(F.slice(cut, 1, size(2)), " ").alias("before"), F.array_join(F.slice(cut, PASSAGE, size(3)), " ").alias("after"),
     )
     cue = F.element_at(F.array(*map(F.lit, ("license", "copyright", "licensed", "redistribute", "version", "public"))), (F.col("draw") % 6 + 1).cast("int"))
     inside = some.join(seeds, "place")
     return (
         seeds.select("text", "family", F.lit(0).alias("draw"))
-        .union(inside.select(F.concat_ws(" ", "text", "around"), "family", "draw"))
-        .union(some.select(F.concat_ws(" ", "around", cue, "around"), F.lit(UNKNOWN), "draw"))
+        .union(inside.select(F.concat_ws(" ", "before", "text", "after"), "family", "draw"))
+        .union(some.select(F.concat_ws(" ", "before", cue, "after"), F.lit(UNKNOWN), "draw"))
         .select("text", "family", (F.col("draw") % 5 == 1).alias("held_out"))
     )
 
@@ -88,27 +98,41 @@ def _scored(model: PipelineModel, families: list[str], paragraphs: DataFrame) ->
     named = F.arrays_zip(chances.alias("p"), F.array(*map(F.lit, families)).alias("family"))
     best = F.array_max(F.filter(named, lambda x: x["family"] != UNKNOWN))
     return model.transform(paragraphs).withColumn("best", best).select(
-        *paragraphs.columns, "words", F.col("best.family").alias("predicted"), F.col("best.p").alias("probability")
+        *paragraphs.columns, "words", "grams", F.col("best.family").alias("predicted"), F.col("best.p").alias("probability")
     )
 
 
+def _passages(docs: DataFrame) -> DataFrame:
+    """``row, doc_id, paragraph, passage, text`` of the overlapping passages with a cue."""
+    rows = docs.where(F.col("text").rlike(CUES)).select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    lines = rows.select("row", "doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "text")).where(F.col("text").rlike(CUES))
+    cut = lines.select("row", "doc_id", "paragraph", F.regexp_extract_all("text", F.lit(r"\s*\S+\s*"), F.lit(0)).alias("cut"))
+    starts = F.sequence(F.lit(0), F.greatest(F.lit(0), F.size("cut") - PASSAGE + STEP - 1), F.lit(STEP))
+    passages = F.transform(starts, lambda at: F.array_join(F.slice("cut", at + 1, PASSAGE), ""))
+    return cut.select("row", "doc_id", "paragraph", F.posexplode(passages).alias("passage", "text")).where(F.col("text").rlike(CUES))
+
+
 def find_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
     """Licence notices in ``text``: ``doc_id, paragraph, family, probability, likeness, notice``.
 
-    Paragraphs are lines, numbered from 0.  Texts are read whole.  Documents
-    without a notice, and null texts, have no row; repeated rows repeat theirs.
+    Paragraphs are lines, numbered from 0.  Texts are read whole.  Of a paragraph
+    the likeliest passage counts, which is all of it up to ``PASSAGE`` words.
+    Documents without a notice, and null texts, have no row; repeated rows repeat
+    theirs.
     """
-    lines = docs.where(F.col("text").rlike(CUES)).select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "text"))
-    scored = _scored(model.pipeline, model.families, lines.where(F.col("text").rlike(CUES)))
+    scored = _scored(model.pipeline, model.families, _passages(docs))
+    known = [(family, _known_parts(text, False), 3) for family, texts in NOTICES.items() for text in texts]
     notices = F.array(*[
-        F.struct(F.lit(family).alias("family"), F.array_distinct(words_of(F.lit(text))).alias("words"))
-        for family, texts in NOTICES.items() for text in texts
+        F.struct(F.lit(family).alias("family"), F.array(*map(F.lit, parts)).alias("parts"), F.lit(least).alias("least")) for family, parts, least in known
     ])
-    own = F.array_distinct("words")
     alike = F.transform(
         F.filter(notices, lambda n: n["family"] == F.col("predicted")),
-        lambda n: F.size(F.array_intersect(n["words"], own)) / F.greatest(F.lit(3), F.least(F.size(n["words"]), F.size(own))),
+        lambda n: F.size(F.array_intersect(n["parts"], F.col("grams")))
+        / F.greatest(n["least"], F.least(F.size(n["parts"]), F.size(F.array_distinct("words")))),
+    )
+    passed = scored.where(F.col("probability") >= model.least_probability).withColumn("likeness", F.array_max(alike)).where(
+        F.col("likeness") >= LEAST_LIKENESS
     )
-    return scored.withColumn("likeness", F.array_max(alike)).where(
-        (F.col("probability") >= model.least_probability) & (F.col("likeness") >= LEAST_LIKENESS)
-    ).select("doc_id", "paragraph", F.col("predicted").alias("family"), "probability", "likeness", F.col("text").alias("notice"))
+    found = F.struct("doc_id", F.col("predicted").alias("family"), "probability", "likeness", F.col("text").alias("notice"))
+    best = passed.groupBy("row", "paragraph").agg(F.max_by(found, F.struct("probability", -F.col("passage"))).alias("best"))
+    return best.select("best.doc_id", "paragraph", "best.family", "best.probability", "best.likeness", "best.notice")

@@ -273,3 +273,20 @@ def test_licence_notices_are_found(spark):
     found = licences.find_licences(table, model).collect()
     assert {(r["doc_id"], r["paragraph"], r["family"]) for r in found} == {(i, 1, family) for i, family in enumerate(NOTICES)}
     assert licences.find_licences(table.limit(0), model).count() == 0
+
+
+@pytest.fixture(scope="module")
+def prose(spark):
+    """Made-up sentences, and a licence model trained among them."""
+    draw = random.Random(13)
+    word = lambda: "".join(draw.choices(["ta", "ri", "on", "es", "lu", "mo", "ken"], k=draw.randint(1, 4)))
+    sentence = lambda n: " ".join(word() for _ in range(n))
+    return sentence, licences.train_licence_model(spark.createDataFrame([(sentence(80),) for _ in range(1500)], "text string"))
+
+
+def test_licence_notices_amid_long_paragraphs_are_found(spark, prose):
+    sentence, model = prose
+    cases = [(family, text) for family, texts in NOTICES.items() for text in texts]
+    table = spark.createDataFrame([(i, f"{sentence(100)} {text} {sentence(100)}") for i, (_, text) in enumerate(cases)], "doc_id bigint, text string")
+    found = {r["doc_id"]: r["family"] for r in licences.find_licences(table, model).collect()}
+    assert {text: found.get(i) for i, (_, text) in enumerate(cases)} == {text: family for family, text in cases}
