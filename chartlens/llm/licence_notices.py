@@ -57,6 +57,28 @@ NOTICES: dict[str, tuple[str, ...]] = {
     ),
 }
 
+#: What the licences of each family are called for short.
+NAMES: dict[str, tuple[str, ...]] = {
+    "apache": ("Apache", "Apache 2.0", "Apache License 2.0"),
+    "mit": ("MIT",),
+    "gpl": ("GPL", "GPLv2", "GPLv3", "GNU GPL", "GPL 3.0"),
+    "lgpl": ("LGPL", "LGPLv2.1", "LGPLv3", "GNU LGPL"),
+    "bsd": ("BSD", "BSD 2-clause", "BSD 3-clause"),
+    "mpl": ("MPL", "MPL 2.0", "Mozilla Public License 2.0"),
+    "cc-by": ("CC BY", "CC BY 4.0"),
+    "cc-by-sa": ("CC BY-SA", "CC BY-SA 4.0"),
+    "cc-by-nc": ("CC BY-NC", "CC BY-NC 4.0"),
+    "public-domain": ("public domain", "CC0"),
+}
+
+#: Short declarations around such a name.
+DECLARATIONS: dict[str, tuple[str, ...]] = {
+    family: tuple(form.format(name) for name in names for form in (
+        "License: {}", "{} License", "under {}", "under the {}", "under the terms of {}", "under the terms of the {}",
+    ))
+    for family, names in NAMES.items()
+}
+
 #: Sentences that use the same words without giving a licence.
 OTHER_SENTENCES: tuple[str, ...] = (
     "He lost his driving license after the accident.",

@@ -18,11 +18,15 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlens.llm.licence_notices import NOTICES, OTHER_SENTENCES
+from chartlens.llm.licence_notices import DECLARATIONS, NOTICES, OTHER_SENTENCES
 
 UNKNOWN = "unknown"
-#: Every notice has one of these; a passage without any is ``unknown`` untested.
-CUES = r"(?i)licen[cs]|copyright|spdx|public domain|creative commons|redistribut|permission is hereby|\bGPL\b|\bCC0?\b"
+#: Every notice has one of these, as has every name of a licence; a passage without
+#: any is ``unknown`` untested.  Small letters would make MIT a common German word.
+CUES = (
+    r"(?i:licen[cs]|copyright|spdx|public domain|creative commons|redistribut|permission is hereby"
+    r"|\b(?:[al]?gpl|gnu\b|bsd|apache|mozilla|mpl|cc0?\b))|\bMIT\b"
+)
 #: Words in a passage, and from the start of one to the next: whatever has up to 25
 #: words lies in one of them whole.
 PASSAGE = 32
@@ -48,7 +52,7 @@ def _known_parts(text: str, pairs: bool) -> list[str]:
 def _examples(spark: SparkSession, paragraphs: DataFrame, most: int) -> DataFrame:
     """Labelled ``text, family, held_out``: notices alone and inside other text, and
     other text with and without words that notices use."""
-    known = [(text, family) for family, texts in NOTICES.items() for text in texts]
+    known = [(text, family) for table in (NOTICES, DECLARATIONS) for family, texts in table.items() for text in texts]
     known += [(t, UNKNOWN) for t in OTHER_SENTENCES]
     seeds = spark.createDataFrame([(i, *row) for i, row in enumerate(known)], "place int, text string, family string")
     others = paragraphs.select(F.col("text").alias("around"), F.xxhash64("text").alias("hash")).where(~F.col("around").rlike(CUES))
@@ -121,7 +125,9 @@ def find_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
     theirs.
     """
     scored = _scored(model.pipeline, model.families, _passages(docs))
+    # Few words say little without their order, so all parts of a declaration count.
     known = [(family, _known_parts(text, False), 3) for family, texts in NOTICES.items() for text in texts]
+    known += [(family, parts, len(parts)) for family, texts in DECLARATIONS.items() for text in texts for parts in [_known_parts(text, True)]]
     notices = F.array(*[
         F.struct(F.lit(family).alias("family"), F.array(*map(F.lit, parts)).alias("parts"), F.lit(least).alias("least")) for family, parts, least in known
     ])

@@ -290,3 +290,15 @@ def test_licence_notices_amid_long_paragraphs_are_found(spark, prose):
     table = spark.createDataFrame([(i, f"{sentence(100)} {text} {sentence(100)}") for i, (_, text) in enumerate(cases)], "doc_id bigint, text string")
     found = {r["doc_id"]: r["family"] for r in licences.find_licences(table, model).collect()}
     assert {text: found.get(i) for i, (_, text) in enumerate(cases)} == {text: family for family, text in cases}
+
+
+def test_short_licence_declarations_are_found(spark, prose):
+    sentence, model = prose
+    cases = {
+        "Released under the GPLv3.": "gpl", "Distributed under the LGPL, version 2.1.": "lgpl", "Released under MPL 2.0.": "mpl",
+        "Available under the terms of Apache 2.0.": "apache", "License: MIT": "mit", "MIT License": "mit", '"license": "MIT"': "mit",
+        "Licensed under BSD": "bsd", "Students at MIT built a small robot.": None, "The Apache helicopter landed behind the base.": None,
+    }
+    texts = [*cases, *(f"{sentence(40)} {text} {sentence(40)}" for text in cases)]
+    found = {r["doc_id"]: r["family"] for r in licences.find_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), model).collect()}
+    assert {text: found.get(i) for i, text in enumerate(texts)} == dict(zip(texts, [*cases.values()] * 2))
