@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from chartlens.llm.staging import staged
 
 #: Characters of text that a task holds before it aligns them.
-LOT_CHARS = 1 << 24
+LOT_CHARS = 1 << 22
 #: Pairs of linked ids whose counts are sent to the executors at once: 96 MB.
 PAIRS_AT_ONCE = 1 << 22
 #: Documents that are handed on together, as their groups are several times as long as their texts.
@@ -102,20 +102,19 @@ def _runs(stretches: list[str]) -> Iterator[list[str]]:
 def _encoded(pair: TokenPair, stretches: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Ids by A and by B of all stretches in a row, the bytes of each stretch, and which
     of them B spells otherwise: these have no tokens and no bytes."""
-    a: list[int] = []
-    b: list[int] = []
+    a, b = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
     sizes, broken = [], []
     for run in _runs(stretches):
         found = [pair.encode("".join(run))]
         if found[0] is None and len(run) > 1:
             found = [pair.encode(stretch) for stretch in run]
-        for ids in found:
-            a += ids[0] if ids else []
-            b += ids[1] if ids else []
+        for ids in filter(None, found):
+            a.append(np.array(ids[0], np.int64))
+            b.append(np.array(ids[1], np.int64))
         lost = [ids is None for ids in found] if len(found) == len(run) else [False] * len(run)
         sizes += [0 if none else len(stretch.encode()) for none, stretch in zip(lost, run)]
         broken += lost
-    return np.array(a, np.int64), np.array(b, np.int64), np.array(sizes, np.int64), np.array(broken, bool)
+    return np.concatenate(a), np.concatenate(b), np.array(sizes, np.int64), np.array(broken, bool)
 
 
 def align_stretches(pair: TokenPair, stretches: list[str]) -> dict[str, np.ndarray]:
