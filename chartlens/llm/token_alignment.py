@@ -29,6 +29,8 @@ from chartlens.llm.staging import staged
 
 #: Characters of text that a task holds before it aligns them.
 LOT_CHARS = 1 << 22
+#: Stretches that are aligned at once.
+ALIGNED_STRETCHES = 1 << 14
 #: Pairs of linked ids whose counts are sent to the executors at once: 96 MB.
 PAIRS_AT_ONCE = 1 << 22
 #: Documents that are handed on together, as their groups are several times as long as their texts.
@@ -143,7 +145,7 @@ def align_stretches(pair: TokenPair, stretches: list[str]) -> dict[str, np.ndarr
     names = pair.names[3 * ids[line] + sign].tolist()
     n_a, n_b = (np.bincount(o, minlength=len(stretches)) for o in owners)
     cuts = np.concatenate([[0], np.cumsum(n_a + n_b)]).tolist()
-    groups = ["".join(names[i:j])[:-1] for i, j in zip(cuts, cuts[1:])]
+    groups = np.array(["".join(names[i:j])[:-1] for i, j in zip(cuts, cuts[1:])], object)
 
     # The tokens of B that share bytes with each one of A stand side by side.
     first, last = np.searchsorted(ends[1], starts[0], "right"), np.searchsorted(starts[1], ends[0], "left")
@@ -166,7 +168,11 @@ _LOT = pa.schema([
 def _lot(pair: TokenPair, rows: list[int], bodies: list[np.ndarray], stretches: list[str]) -> pa.RecordBatch:
     """A row for a lot of documents: their stretches by number, what each stretch
     consists of, and how often the lot links each pair of ids."""
-    found = align_stretches(pair, stretches)
+    parts = []
+    for i in range(0, len(stretches) or 1, ALIGNED_STRETCHES):
+        parts.append(align_stretches(pair, stretches[i : i + ALIGNED_STRETCHES]))
+        parts[-1]["owner"] += i
+    found = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
     bodies = [np.empty(0, np.int32) if found["broken"][body].any() else body for body in bodies]
     body = np.concatenate(bodies)
     pairs, link_pairs = np.unique(found["links"], return_inverse=True)
