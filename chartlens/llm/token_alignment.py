@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from chartlens.llm.staging import staged
 
 #: Characters of text that a task holds before it aligns them.
-LOT_CHARS = 1 << 22
+LOT_CHARS = 1 << 21
 #: Stretches that are aligned at once.
 ALIGNED_STRETCHES = 1 << 14
 #: Pairs of linked ids whose counts are sent to the executors at once: 96 MB.
