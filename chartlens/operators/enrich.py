@@ -31,11 +31,11 @@ def enrich_tracks(facts: DataFrame, dimension: DataFrame) -> DataFrame:
     ).select(*CLEAN_COLUMNS, *AUDIO_COLUMNS[1:], "genre_harmonized")
 
 
-def _log_streams() -> Column:
+def log_streams() -> Column:
     return F.coalesce(F.log1p(F.col("streams")), F.lit(0.0))
 
 
-def _log_followers() -> Column:
+def log_followers() -> Column:
     followers = F.when(F.col("artist_followers") < 0, F.lit(0.0)).otherwise(F.col("artist_followers"))
     return F.coalesce(F.log1p(followers), F.lit(0.0))
 
@@ -43,8 +43,8 @@ def _log_followers() -> Column:
 def score_maxima(df: DataFrame) -> DataFrame:
     """One row: maxima of log streams and log followers over all rows (NULL as 0)."""
     return df.agg(
-        F.max(_log_streams()).alias("max_log_streams"),
-        F.max(_log_followers()).alias("max_log_followers"),
+        F.max(log_streams()).alias("max_log_streams"),
+        F.max(log_followers()).alias("max_log_followers"),
     )
 
 
@@ -72,8 +72,8 @@ def success_score(
         return F.coalesce(F.lit(weight) * value, F.lit(0.0))
 
     rank_term = term(weights.rank, F.lit(200.0) - F.col("rank"))
-    streams_term = F.when(s_max > 0, term(weights.streams, _log_streams() / s_max)).otherwise(0.0)
-    follow_term = F.when(f_max > 0, term(weights.followers, _log_followers() / f_max)).otherwise(0.0)
+    streams_term = F.when(s_max > 0, term(weights.streams, log_streams() / s_max)).otherwise(0.0)
+    follow_term = F.when(f_max > 0, term(weights.followers, log_followers() / f_max)).otherwise(0.0)
     score = (
         rank_term
         + streams_term
