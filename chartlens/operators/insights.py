@@ -17,7 +17,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartlens.config import CORRELATION_FEATURES, MARKETS, OTHER
+from chartlens.config import AUDIO_BOUNDS, CORRELATION_FEATURES, MARKETS, OTHER
 from chartlens.functions.expressions import percent_encode_path, shorten
 from chartlens.operators.stats import approx_medians, exact_medians
 
@@ -180,31 +180,33 @@ def _varies(a: Column, b: Column) -> Column:
 def feature_correlation(
     facts: DataFrame, markets: Sequence[str] | None = None, features: Sequence[str] = CORRELATION_FEATURES
 ) -> DataFrame:
-    """Pearson matrix with pairwise deletion: one aggregate of the unordered
-    pairs, unpivoted to all ordered pairs."""
-    e = slice_scope(facts, markets)
+    """Pearson matrix with pairwise deletion.
+
+    All entries of a track have the same features, so entries are only counted per
+    track, and the sums of the unordered pairs run over tracks, each weighed by its
+    entries.  Values are taken from the middle of their valid range, which keeps the
+    sums of squares exact enough to subtract.
+    """
+    tracks = slice_scope(facts, markets).groupBy(*features).agg(F.count(F.lit(1)).alias("_w"))
+    middle = {f: sum(AUDIO_BOUNDS.get(f, (0.0, 0.0))) / 2 for f in features}
+    tracks = tracks.select("_w", *[(F.col(f) - F.lit(middle[f])).alias(f) for f in features])
     pairs = [(a, b) for i, a in enumerate(features) for b in features[i:]]
     aggs = []
-    for idx, (a, b) in enumerate(pairs):
-        y, x = F.col(a), F.col(b)
-        aggs += [
-            F.regr_count(y, x).alias(f"n{idx}"),
-            F.regr_sxx(y, x).alias(f"sxx{idx}"),
-            F.regr_syy(y, x).alias(f"syy{idx}"),
-            F.regr_sxy(y, x).alias(f"sxy{idx}"),
-            _varies(x, y).alias(f"dx{idx}"),
-            _varies(y, x).alias(f"dy{idx}"),
-        ]
-    sums = e.agg(*aggs)
+    for i, (a, b) in enumerate(pairs):
+        x, y = F.col(a), F.col(b)
+        w = F.when(x.isNotNull() & y.isNotNull(), F.col("_w"))
+        sums = {"n": w, "x": w * x, "y": w * y, "xx": w * x * x, "yy": w * y * y, "xy": w * x * y}
+        aggs += [F.sum(value).alias(f"{name}{i}") for name, value in sums.items()]
+        aggs += [_varies(x, y).alias(f"dx{i}"), _varies(y, x).alias(f"dy{i}")]
     cells = []
-    for idx, (a, b) in enumerate(pairs):
-        n, sxx, syy, sxy = (F.col(f"{p}{idx}") for p in ("n", "sxx", "syy", "sxy"))
-        defined = (n >= 2) & F.col(f"dx{idx}") & F.col(f"dy{idx}")
-        r = F.when(defined, F.lit(1.0) if a == b else sxy / F.sqrt(sxx * syy))
-        cells.append(F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), n.alias("n"), r.alias("r")))
-        if a != b:
-            cells.append(F.struct(F.lit(b).alias("feature_a"), F.lit(a).alias("feature_b"), n.alias("n"), r.alias("r")))
-    return sums.select(F.explode(F.array(*cells)).alias("c")).select("c.*")
+    for i, (a, b) in enumerate(pairs):
+        n, x, y, xx, yy, xy = (F.col(f"{name}{i}") for name in ("n", "x", "y", "xx", "yy", "xy"))
+        defined = (n >= 2) & F.col(f"dx{i}") & F.col(f"dy{i}")
+        r = F.when(defined, F.lit(1.0) if a == b else (xy - x * y / n) / F.sqrt((xx - x * x / n) * (yy - y * y / n)))
+        n = F.coalesce(n, F.lit(0))
+        for one, other in {(a, b), (b, a)}:
+            cells.append(F.struct(F.lit(one).alias("feature_a"), F.lit(other).alias("feature_b"), n.alias("n"), r.alias("r")))
+    return tracks.agg(*aggs).select(F.explode(F.array(*cells)).alias("c")).select("c.*")
 
 
 def danceability_energy_regression(
