@@ -9,7 +9,7 @@ back by broadcast because its size is bounded by years x markets.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -135,17 +135,23 @@ def drop_invalid(df: DataFrame) -> DataFrame:
     return df.dropna(subset=["track_id", "date", "market"]).where(F.col("streams") > 0)
 
 
+def unwatched(step: str, df: DataFrame) -> DataFrame:
+    return df
+
+
 def prepare_chart_rows(
     charts: DataFrame,
     first_year: int = 2017,
     last_year: int = 2021,
     region_to_market: Mapping[str, str] = REGION_TO_MARKET,
+    watch: Callable[[str, DataFrame], DataFrame] = unwatched,
 ) -> DataFrame:
     """Market filter, date parse, year filter, numeric cleaning and track ids:
-    the row-local part of cleaning, before any shuffle."""
-    df = select_markets(charts, region_to_market)
+    the row-local part of cleaning, before any shuffle.  ``watch`` may observe the
+    rows that enter and those that each filter leaves."""
+    df = watch("in markets", select_markets(watch("raw rows", charts), region_to_market))
     df = parse_dates(df)
-    df = filter_years(df, first_year, last_year)
+    df = watch("in years", filter_years(df, first_year, last_year))
     df = clean_numeric(df, CHART_BOUNDS)
     df = with_track_id(df)
     return df.select(*CLEAN_COLUMNS)

@@ -40,12 +40,14 @@ def log_followers() -> Column:
     return F.coalesce(F.log1p(followers), F.lit(0.0))
 
 
+def score_maxima_columns() -> list[Column]:
+    """Maxima of log streams and log followers (NULL as 0)."""
+    return [F.max(log_streams()).alias("max_log_streams"), F.max(log_followers()).alias("max_log_followers")]
+
+
 def score_maxima(df: DataFrame) -> DataFrame:
-    """One row: maxima of log streams and log followers over all rows (NULL as 0)."""
-    return df.agg(
-        F.max(log_streams()).alias("max_log_streams"),
-        F.max(log_followers()).alias("max_log_followers"),
-    )
+    """One row: the maxima of log streams and log followers over all rows."""
+    return df.agg(*score_maxima_columns())
 
 
 def success_score(

@@ -8,11 +8,14 @@ result (at most years x markets x genres rows), never over fact rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlens.config import PotentialWeights
 from chartlens.functions.expressions import first_non_null_by, round_half_even
+from chartlens.operators.cleaning import unwatched
 
 KPI_COLUMNS = [
     "market",
@@ -96,6 +99,13 @@ def genre_kpis(
     )
 
 
+def genre_shares(facts: DataFrame) -> DataFrame:
+    """Streams per (year, market, genre) and their percent of the year and market."""
+    g = facts.groupBy("year", "market", "genre_harmonized").agg(F.sum("streams").alias("streams_total"))
+    share = F.lit(100.0) * F.col("streams_total") / F.sum("streams_total").over(Window.partitionBy("year", "market"))
+    return g.withColumn("market_share_percent", round_half_even(share, 2))
+
+
 def genre_growth_index(facts: DataFrame, base_year: int = 2017) -> DataFrame:
     """Each genre's yearly streams relative to its base-year streams, per market."""
     g = facts.groupBy("market", "year", "genre_harmonized").agg(
@@ -138,13 +148,24 @@ def latest_years(facts: DataFrame, n: int = 2) -> DataFrame:
 
 
 def high_potential_tracks(facts: DataFrame, min_streams: float = 1000.0, latest: int = 2) -> DataFrame:
+    """The tracks of :func:`recent_track_totals`, best score first."""
+    return recent_track_totals(facts, min_streams, latest).orderBy(F.col("success_score").desc(), "track_id", "market")
+
+
+def recent_track_totals(
+    facts: DataFrame,
+    min_streams: float = 1000.0,
+    latest: int = 2,
+    watch: Callable[[str, DataFrame], DataFrame] = unwatched,
+) -> DataFrame:
     """Per (track, market) over the latest years: total streams, mean rank and
     score, last year, and the first known title, artist, genre and features.
 
     One grouped aggregate with map-side partial aggregation, so a track that
-    holds a large part of all entries is combined before the shuffle.
+    holds a large part of all entries is combined before the shuffle.  ``watch`` may
+    observe the recent entries and the tracks before the filter.
     """
-    recent = facts.join(F.broadcast(latest_years(facts, latest)), "year", "left_semi")
+    recent = watch("recent entries", facts.join(F.broadcast(latest_years(facts, latest)), "year", "left_semi"))
     firsts = {
         "track_name": "title",
         "artist": "artist",
@@ -161,10 +182,9 @@ def high_potential_tracks(facts: DataFrame, min_streams: float = 1000.0, latest:
         *[first_non_null_by(src, "ord").alias(dst) for dst, src in firsts.items()],
     )
     return (
-        g.where(F.col("total_streams") >= min_streams)
+        watch("recent tracks", g).where(F.col("total_streams") >= min_streams)
         .select(
             "track_id", "market", "total_streams", "rank", "track_name", "artist",
             "genre_harmonized", "year", "success_score", "danceability", "energy", "valence",
         )
-        .orderBy(F.col("success_score").desc(), "track_id", "market")
     )

@@ -20,6 +20,7 @@ from chartlens.config import MARKETS, OTHER
 
 CATALOG = "catalog"
 PLAYS = "plays"
+FALLBACK = "fallback"
 SLOT_SECONDS = 15 * 60
 
 # Weights of the two feeds in the live genre mix.
@@ -55,9 +56,13 @@ def parsed_fetches(raw: DataFrame) -> DataFrame:
     """One row per distinct fetch with its parsed body, track array and status.
 
     Repeated landings share a ``fetch_id`` and are identical, so one is kept.
-    ``status`` is ``ok`` or the reason the body yields no rows.
     """
-    fetches = raw.dropDuplicates(["fetch_id"])
+    return with_bodies(raw.dropDuplicates(["fetch_id"]))
+
+
+def with_bodies(fetches: DataFrame) -> DataFrame:
+    """Fetches with their parsed body, track array, slot and status, which is ``ok`` or
+    the reason why the body yields no rows."""
     v = F.try_parse_json(F.col("payload"))
     df = fetches.withColumn("_v", v).withColumn("_items", _items(F.col("_v"), F.col("source")))
     error = F.try_variant_get(F.col("_v"), "$.error", "variant").isNotNull()
@@ -92,13 +97,17 @@ def _catalog_artists(item: Column) -> Column:
     return F.coalesce(F.array_join(names, ", "), F.lit(""))
 
 
-def track_rows(parsed: DataFrame, limit: int | None = None) -> DataFrame:
-    """Flatten parsed fetches to one row per listed track (``pos`` from 1)."""
-    ok = parsed.where(F.col("status") == "ok")
-    exploded = ok.select(
-        "fetch_id", "source", "market", "fetched_at", "slot_start",
-        F.posexplode("_items").alias("_p", "_item"),
-    ).withColumn("pos", (F.col("_p") + 1).cast("int"))
+def track_rows(parsed: DataFrame, limit: int | None = None, keep_failed: bool = False) -> DataFrame:
+    """Flatten parsed fetches to one row per listed track (``pos`` from 1).
+
+    With ``keep_failed`` each fetch without tracks has a row too, with its ``status``."""
+    fields = ["fetch_id", "source", "market", "fetched_at", "slot_start"]
+    if keep_failed:
+        items = F.posexplode_outer(F.when(F.col("status") == "ok", F.col("_items")))
+        exploded = parsed.select(*fields, "status", items.alias("_p", "_item"))
+    else:
+        exploded = parsed.where(F.col("status") == "ok").select(*fields, F.posexplode("_items").alias("_p", "_item"))
+    exploded = exploded.withColumn("pos", (F.col("_p") + 1).cast("int"))
     if limit is not None:
         exploded = exploded.where(F.col("pos") <= limit)
     item = F.col("_item")
@@ -118,6 +127,7 @@ def track_rows(parsed: DataFrame, limit: int | None = None) -> DataFrame:
         F.when(~is_catalog, playcount).alias("playcount"),
         F.when(is_catalog, F.try_variant_get(item, "$.album.images[0].url", "string")).alias("image"),
         F.when(is_catalog, F.lit(FEED_WEIGHTS[CATALOG])).otherwise(F.lit(FEED_WEIGHTS[PLAYS])).alias("weight"),
+        *(["status"] if keep_failed else []),
     )
 
 
@@ -172,6 +182,31 @@ def live_feed_union(parsed: DataFrame, markets: Sequence[str] | None = None, lim
     return rows.select("slot_start", "source", "market", "pos", "name", "artist", "weight")
 
 
+def filled_live_feed(tracks: DataFrame, slots: DataFrame, markets: Sequence[str] | None = None) -> DataFrame:
+    """The stacked feeds of each slot; where no chosen market has catalog tracks, each
+    market's latest earlier ones stand in, as source ``fallback`` with weight 1.
+
+    ``tracks`` are snapshot tracks of both sources, ``slots`` has one ``slot_start`` for
+    every slot with a fetch, successful or not.  ``taken_from`` is the slot in which a
+    track was fetched.  Looking back takes one task per market, over slots alone: 96 a day.
+    """
+    chosen = _chosen(markets)
+    tracks = tracks.where(F.col("market").isin(chosen))
+    columns = ["slot_start", "source", "market", "pos", "name", "artist", "weight", "taken_from"]
+    listed = tracks.withColumn("taken_from", F.col("slot_start")).select(*columns)
+
+    catalog = tracks.where(F.col("source") == CATALOG)
+    good = catalog.select("slot_start", "market").distinct().withColumn("good", F.col("slot_start"))
+    empty = slots.join(good, "slot_start", "left_anti").withColumn("empty", F.lit(True))
+    every = slots.select("slot_start", F.explode(F.array(*[F.lit(m) for m in chosen])).alias("market"))
+    upto = Window.partitionBy("market").orderBy("slot_start").rowsBetween(Window.unboundedPreceding, 0)
+    seen = every.join(good, ["slot_start", "market"], "left").withColumn("taken_from", F.last("good", ignorenulls=True).over(upto))
+    gaps = seen.where(F.col("taken_from").isNotNull()).join(empty, "slot_start", "left_semi").select("slot_start", "market", "taken_from")
+    earlier = catalog.select(F.col("slot_start").alias("taken_from"), "market", "pos", "name", "artist")
+    stand_in = gaps.join(earlier, ["taken_from", "market"]).withColumns({"source": F.lit(FALLBACK), "weight": F.lit(FEED_WEIGHTS[CATALOG])})
+    return listed.unionByName(stand_in.select(*columns))
+
+
 def with_keyword_genre(tracks: DataFrame, rules: Column) -> DataFrame:
     """``tracks`` with ``genre``: the category of the first rule (by priority) with a
     keyword inside ``lower(name + ' ' + artist)``; else ``Other``.  No word

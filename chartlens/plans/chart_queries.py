@@ -19,6 +19,8 @@ from chartlens.operators.stats import approx_medians
 from chartlens.plans.model import ChartModel
 from chartlens.plans.storage import OutputStore
 from chartlens.session import work_dir
+from chartlens.sources.csv_files import BROKEN, read_charts_csv
+from chartlens.sources.tables import CHARTS_SCHEMA
 
 
 def _model(spark: SparkSession, data_dir: str, config: JobConfig | None = None) -> ChartModel:
@@ -198,6 +200,17 @@ def danceability_energy_regression(
     return insights.danceability_energy_regression(_model(spark, data_dir).enriched, markets)
 
 
+def regression_trend_line(spark: SparkSession, data_dir: str, markets: Sequence[str] | None = None) -> DataFrame:
+    """The points of each market's fitted line, for drawing it."""
+    line = insights.regression_trend_line(danceability_energy_regression(spark, data_dir, markets))
+    return line.select("market", (F.col("i") + 1).cast("int").alias("point"), F.col("x").alias("danceability"), F.col("y").alias("energy"))
+
+
+def genre_share_by_market_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams of every genre with their percent of the year and market."""
+    return kpis.genre_shares(_model(spark, data_dir).enriched)
+
+
 def score_histogram(
     spark: SparkSession, data_dir: str, markets: Sequence[str] | None = None
 ) -> DataFrame:
@@ -267,3 +280,16 @@ def export_enriched_csv(spark: SparkSession, data_dir: str, out_root: str | None
     write_enriched_csv(enriched, path)
     store.commit(version, {"enriched_csv": {"path": path, "format": "csv", "read_options": CSV_READ_OPTIONS}})
     return store.read("enriched_csv", schema=enriched.schema)
+
+
+def load_charts_csv(spark: SparkSession, csv_dir: str, store_root: str | None = None) -> DataFrame:
+    """Load chart deliveries from CSV files and return all their records.
+
+    Stored under ``store_root`` (a new folder by default) as tables ``charts`` and
+    ``broken_records``; the files are read once.
+    """
+    rows = read_charts_csv(spark, csv_dir).withColumn("broken", F.col(BROKEN).isNotNull())
+    store = OutputStore(spark, store_root or work_dir(spark, "csv-load"))
+    fields = {name: name for name in CHARTS_SCHEMA.names}
+    store.publish_parts(rows, "broken", {"charts": ("false", fields), "broken_records": ("true", {BROKEN: BROKEN})})
+    return store.read("charts").unionByName(store.read("broken_records"), allowMissingColumns=True)

@@ -361,3 +361,18 @@ best AS (
 )
 SELECT * FROM per WHERE genre_harmonized IN (SELECT genre_harmonized FROM best)
 """
+
+# Streams and share of every genre, without the other KPI columns.
+GENRE_SHARES_SQL = f"""
+SELECT year, market, genre_harmonized, streams_total, market_share_percent FROM ({GENRE_KPIS_SQL})
+"""
+
+# Fifty evenly spaced points of each market's fitted line.
+REGRESSION_TREND_LINE_SQL = f"""
+SELECT market, point, x AS danceability, intercept + slope * x AS energy
+FROM (
+    SELECT market, slope, intercept, CAST(p AS INT) AS point, x_min + (p - 1) * (x_max - x_min) / 49 AS x
+    FROM ({DANCEABILITY_ENERGY_REGRESSION_SQL}) CROSS JOIN range(1, 51) AS points(p)
+    WHERE slope IS NOT NULL
+)
+"""

@@ -7,9 +7,8 @@ the step journal written last.  A failed check raises before anything is
 written; a run stopped midway publishes nothing, so readers keep seeing the
 previous run whole.
 
-Row counts for the journal come from a handful of global aggregates (one over
-the raw scan, the rest over stored intermediates), never from re-running the
-plan once per step.
+Row counts for the journal are taken while the tables of the run are stored, so they
+cost no pass of their own.
 """
 
 from __future__ import annotations
@@ -18,7 +17,6 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import (
     LongType,
     IntegerType,
@@ -29,8 +27,7 @@ from pyspark.sql.types import (
 )
 
 from chartlens.config import JobConfig
-from chartlens.functions.expressions import parse_iso_date, strip_unicode
-from chartlens.operators import cleaning, kpis, quality
+from chartlens.operators import kpis, quality
 from chartlens.operators.enrich import ENRICHED_COLUMNS
 from chartlens.plans.model import ChartModel
 from chartlens.plans.storage import OutputStore, new_version_name
@@ -145,65 +142,8 @@ def run_chart_etl(
     export_csv: bool = True,
 ) -> EtlResult:
     """Run the whole ETL over ``data_dir`` and publish its outputs under ``out_root``."""
-    m = ChartModel(spark, data_dir, config)
-    journal = Journal()
-    charts = m.inputs.charts
-
-    # One pass over the raw rows counts the first three steps.
-    lookup = F.create_map(*[F.lit(x) for kv in config.region_to_market.items() for x in kv])
-    market = F.try_element_at(lookup, strip_unicode("region"))
-    year = F.year(parse_iso_date("date"))
-    in_years = market.isNotNull() & year.between(config.first_year, config.last_year)
-    first = charts.agg(
-        F.count(F.lit(1)).alias("raw"),
-        F.count_if(market.isNotNull()).alias("markets"),
-        F.count_if(F.coalesce(in_years, F.lit(False))).alias("years"),
-    ).first()
-    raw_rows, market_rows, year_rows = first["raw"], first["markets"], first["years"]
-    journal.add("load", "charts", "charts", "load raw chart rows", None, raw_rows)
-    journal.add("filter", "charts", "charts", "keep chosen markets", raw_rows, market_rows)
-    journal.add("filter", "charts", "charts", f"keep years {config.first_year}-{config.last_year}", market_rows, year_rows)
-    journal.add("feature_engineering", "charts", "charts", "parse numbers, extract track ids", year_rows, year_rows)
-
-    kept_rows = m.kept.count()
-    journal.add("drop_duplicates", "charts", "charts", "first row per (track_id, date, market)", year_rows, kept_rows)
-    journal.add("imputation", "charts", "charts", "fill missing streams with the (year, market) median", kept_rows, kept_rows)
-    clean_rows = m.clean.count()
-    journal.add("clean_nulls", "charts", "charts", "drop rows without track id or positive streams", kept_rows, clean_rows)
-
-    meta_rows = m.inputs.track_meta.count()
-    journal.add("load", "track_meta", "track_meta", "load track metadata", None, meta_rows)
-    extra_rows = m.inputs.extra_audio.count()
-    journal.add("load", "extra_audio", "extra_audio", "load extra audio catalogue (counted only)", None, extra_rows)
-    dim_rows = m.dimension.count()
-    journal.add("clean_nulls", "track_meta", "tracks", "one row per track, NULL ids dropped", meta_rows, dim_rows)
-    journal.add("clean_numeric", "tracks", "tracks", "parse and clip audio features", dim_rows, dim_rows)
-    journal.add("harmonize", "tracks", "tracks", "map genres to categories", dim_rows, dim_rows)
-
-    joined_rows = m.joined.count()
-    journal.add("merge", "charts+tracks", "facts", "left join audio features", clean_rows, joined_rows)
-    journal.add("merge", "charts+tracks", "facts", "left join genre categories", joined_rows, joined_rows)
-    enriched = m.enriched
-    journal.add("feature_engineering", "facts", "facts", "weighted success score", joined_rows, joined_rows)
-
+    m = ChartModel(spark, data_dir, config, count_steps=True)
     kpi_table = m.kpis
-    kpi_rows = kpi_table.count()
-    journal.add("aggregate", "facts", "genre_kpis", "genre KPIs per (market, year, genre)", None, kpi_rows)
-    trends = m.market_trends
-    trend_rows = trends.count()
-    journal.add("aggregate", "facts", "market_trends", "streams and share per (year, market)", None, trend_rows)
-
-    recent = enriched.join(F.broadcast(kpis.latest_years(enriched, config.latest_years)), "year", "left_semi")
-    recent_rows = recent.count()
-    journal.add("filter", "facts", "facts", f"keep the {config.latest_years} latest years", joined_rows, recent_rows)
-    high = kpis.high_potential_tracks(enriched, config.min_high_potential_streams, config.latest_years)
-    groups = recent.select("track_id", "market").distinct().count()
-    high_rows = high.count()
-    journal.add(
-        "filter", "facts", "high_potential", f"tracks with at least {config.min_high_potential_streams:g} streams",
-        groups, high_rows,
-    )
-
     checks = quality.validate_kpis(kpi_table, config.base_year).collect()
     failed = [r["check_name"] for r in checks if not r["passed"]]
     if failed:
@@ -213,32 +153,60 @@ def run_chart_etl(
     version = new_version_name()
     tables: dict[str, dict] = {}
 
-    path = store.version_path(version, "genre_kpis")
-    _write_parquet(kpi_table, path)
-    tables["genre_kpis"] = {"path": path, "format": "parquet"}
-    journal.add("export", "genre_kpis", path, "write genre KPIs", None, kpi_rows)
+    def publish(name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+        path = store.version_path(version, name)
+        _write_parquet(m.watch(name, df), path, partition_by)
+        tables[name] = {"path": path, "format": "parquet"}
+        return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
-    path = store.version_path(version, "enriched_facts")
-    _write_parquet(enriched, path, ["year", "market"])
-    tables["enriched_facts"] = {"path": path, "format": "parquet"}
+    publish("genre_kpis", kpi_table)
+    facts = publish("enriched_facts", m.enriched, ["year", "market"])
     if export_csv:
         csv_path = store.version_path(version, "enriched_csv")
-        write_enriched_csv(enriched, csv_path)
+        write_enriched_csv(facts, csv_path)
         tables["enriched_csv"] = {"path": csv_path, "format": "csv", "read_options": CSV_READ_OPTIONS}
-    journal.add("export", "facts", path, "write enriched chart entries", None, joined_rows)
-
-    path = store.version_path(version, "high_potential")
-    _write_parquet(high, path)
-    tables["high_potential"] = {"path": path, "format": "parquet"}
-    journal.add("export", "high_potential", path, "write high-potential tracks", None, high_rows)
-
-    path = store.version_path(version, "market_trends")
-    _write_parquet(trends, path)
-    tables["market_trends"] = {"path": path, "format": "parquet"}
-    journal.add("export", "market_trends", path, "write market trends", None, trend_rows)
+    publish("high_potential", kpis.recent_track_totals(facts, config.min_high_potential_streams, config.latest_years, m.watch))
+    publish("market_trends", kpis.market_trends(facts))
 
+    journal = _journal(m, tables)
     path = store.version_path(version, "journal")
     _write_parquet(spark.createDataFrame(journal.rows, JOURNAL_SCHEMA).coalesce(1), path)
     tables["journal"] = {"path": path, "format": "parquet"}
     store.commit(version, tables)
     return EtlResult(store, version)
+
+
+def _journal(m: ChartModel, tables: dict[str, dict]) -> Journal:
+    """The steps of a run, with the rows that were counted while its tables were stored."""
+    c, journal, n = m.config, Journal(), m.rows_of
+    journal.add("load", "charts", "charts", "load raw chart rows", None, n("raw rows"))
+    journal.add("filter", "charts", "charts", "keep chosen markets", n("raw rows"), n("in markets"))
+    journal.add("filter", "charts", "charts", f"keep years {c.first_year}-{c.last_year}", n("in markets"), n("in years"))
+    journal.add("feature_engineering", "charts", "charts", "parse numbers, extract track ids", n("in years"), n("in years"))
+    journal.add("drop_duplicates", "charts", "charts", "first row per (track_id, date, market)", n("in years"), n("first entries"))
+    journal.add("imputation", "charts", "charts", "fill missing streams with the (year, market) median", n("first entries"), n("first entries"))
+    journal.add("clean_nulls", "charts", "charts", "drop rows without track id or positive streams", n("first entries"), n("clean entries"))
+
+    journal.add("load", "track_meta", "track_meta", "load track metadata", None, n("track rows"))
+    extra_rows = m.inputs.extra_audio.count()
+    journal.add("load", "extra_audio", "extra_audio", "load extra audio catalogue (counted only)", None, extra_rows)
+    journal.add("clean_nulls", "track_meta", "tracks", "one row per track, NULL ids dropped", n("track rows"), n("tracks"))
+    journal.add("clean_numeric", "tracks", "tracks", "parse and clip audio features", n("tracks"), n("tracks"))
+    journal.add("harmonize", "tracks", "tracks", "map genres to categories", n("tracks"), n("tracks"))
+
+    facts = n("enriched entries")
+    journal.add("merge", "charts+tracks", "facts", "left join audio features", n("clean entries"), facts)
+    journal.add("merge", "charts+tracks", "facts", "left join genre categories", facts, facts)
+    journal.add("feature_engineering", "facts", "facts", "weighted success score", facts, facts)
+    journal.add("aggregate", "facts", "genre_kpis", "genre KPIs per (market, year, genre)", None, n("genre_kpis"))
+    journal.add("aggregate", "facts", "market_trends", "streams and share per (year, market)", None, n("market_trends"))
+    journal.add("filter", "facts", "facts", f"keep the {c.latest_years} latest years", facts, n("recent entries"))
+    journal.add(
+        "filter", "facts", "high_potential", f"tracks with at least {c.min_high_potential_streams:g} streams",
+        n("recent tracks"), n("high_potential"),
+    )
+    journal.add("export", "genre_kpis", tables["genre_kpis"]["path"], "write genre KPIs", None, n("genre_kpis"))
+    journal.add("export", "facts", tables["enriched_facts"]["path"], "write enriched chart entries", None, n("enriched_facts"))
+    journal.add("export", "high_potential", tables["high_potential"]["path"], "write high-potential tracks", None, n("high_potential"))
+    journal.add("export", "market_trends", tables["market_trends"]["path"], "write market trends", None, n("market_trends"))
+    return journal

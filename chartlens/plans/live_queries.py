@@ -10,12 +10,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chartlens.config import MARKETS
 from chartlens.operators import live
 from chartlens.operators.dimensions import ordered_rules
 from chartlens.plans.model import ChartModel
-from chartlens.plans.storage import OutputStore
+from chartlens.plans.storage import OutputStore, stored_stage
 from chartlens.session import work_dir
 from chartlens.sources.tables import ChartInputs
 
@@ -35,9 +36,13 @@ def live_feed_ingest(spark: SparkSession, data_dir: str, store_root: str | None
     by default), next to ``quarantine``, which names each fetch without rows.  A
     rerun replaces both.
     """
-    raw = ChartInputs(spark, data_dir).raw_feed
     store = OutputStore(spark, store_root or work_dir(spark, "live-feed"))
-    store.publish({"live_tracks": (live.live_feed_ingest(raw), []), "quarantine": (live.feed_quarantine(raw), [])})
+    rows = live.track_rows(_parsed(spark, data_dir), keep_failed=True).withColumn("failed", F.col("status") != "ok")
+    # Every body is parsed once: both tables are parts of what this writes.
+    quarantine = {"fetch_id": "fetch_id", "source": "source", "market": "market", "fetched_at": "fetched_at", "status": "reason"}
+    store.publish_parts(rows, "failed", {
+        "live_tracks": ("false", {name: name for name in live.INGEST_COLUMNS}), "quarantine": ("true", quarantine),
+    })
     return store.read("live_tracks")
 
 
@@ -66,6 +71,15 @@ def live_feed_union(spark: SparkSession, data_dir: str, markets: Sequence[str] |
     return live.live_feed_union(_parsed(spark, data_dir), markets)
 
 
+def live_feed_with_fallback(spark: SparkSession, data_dir: str, markets: Sequence[str] | None = None) -> DataFrame:
+    """Both feeds per slot, with each market's last catalog tracks where the catalog failed."""
+    chosen = ChartInputs(spark, data_dir).raw_feed.where(F.col("market").isin(list(markets or MARKETS)))
+    # Parsed once; the result reads the tracks three times.
+    tracks = stored_stage(live.snapshot_tracks(live.parsed_fetches(chosen)), "snapshot-tracks")
+    slots = chosen.select(live.slot_start("fetched_at").alias("slot_start")).distinct()
+    return live.filled_live_feed(tracks, slots, markets)
+
+
 def feed_track_keyword_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyword genre of every ingested live track."""
     tracks = live.live_feed_ingest(ChartInputs(spark, data_dir).raw_feed)

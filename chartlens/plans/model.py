@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from chartlens.config import JobConfig
 from chartlens.operators import cleaning, dimensions, enrich, kpis
@@ -23,20 +24,35 @@ class ChartModel:
         data_dir: str,
         config: JobConfig = JobConfig(),
         materialize: bool = True,
+        count_steps: bool = False,
     ):
+        """``count_steps`` counts the rows of each step while its table is stored; see
+        :meth:`rows_of`."""
         self.spark = spark
         self.materialize = materialize
         self.data_dir = data_dir
         self.config = config
         self.inputs = ChartInputs(spark, data_dir)
         self._stage_root: str | None = None
+        self._counts: dict[str, Observation] | None = {} if count_steps else None
+
+    def watch(self, step: str, df: DataFrame) -> DataFrame:
+        """``df``, whose rows are counted as ``step`` when they are next computed."""
+        if self._counts is None:
+            return df
+        self._counts[step] = Observation()
+        return df.observe(self._counts[step], F.count(F.lit(1)).alias("rows"))
+
+    def rows_of(self, step: str) -> int:
+        """The rows of a counted step; its table must have been stored."""
+        return self._counts[step].get.get("rows", 0)
 
     @cached_property
     def prepared(self) -> DataFrame:
         """Chart rows after market, date, year, numeric and track id steps."""
         c = self.config
         return cleaning.prepare_chart_rows(
-            self.inputs.charts, c.first_year, c.last_year, c.region_to_market
+            self.inputs.charts, c.first_year, c.last_year, c.region_to_market, self.watch
         )
 
     @cached_property
@@ -46,7 +62,8 @@ class ChartModel:
         Stored once in the checkpoint folder: the median pass and the fill
         both read it, and the stored copy cuts the lineage back to the scan.
         """
-        return self._store(cleaning.dedup_first(self.prepared, cleaning.DEDUP_KEYS), "kept")
+        kept = cleaning.dedup_first(self.prepared, cleaning.DEDUP_KEYS)
+        return self._store(self.watch("first entries", kept), "kept")
 
     def _store(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` as a Parquet table in the shared checkpoint folder and
@@ -75,7 +92,8 @@ class ChartModel:
 
     @cached_property
     def dimension(self) -> DataFrame:
-        return dimensions.track_dimension(self.inputs.track_meta, self.inputs.genre_rules)
+        tracks = dimensions.track_dimension(self.watch("track rows", self.inputs.track_meta), self.inputs.genre_rules)
+        return tracks if self._counts is None else self._store(self.watch("tracks", tracks), "tracks")
 
     @cached_property
     def audio_dimension(self) -> DataFrame:
@@ -89,18 +107,19 @@ class ChartModel:
     def joined(self) -> DataFrame:
         """Cleaned entries with track columns, stored once: the score maxima and
         every aggregate read it."""
-        return self._store(enrich.enrich_tracks(self.clean, self.dimension), "joined")
+        joined = self.watch("enriched entries", enrich.enrich_tracks(self.watch("clean entries", self.clean), self.dimension))
+        if not self.materialize:
+            return joined
+        top = Observation()
+        stored = self._store(joined.observe(top, *enrich.score_maxima_columns()), "joined")
+        self._maxima = tuple(top.get.get(name) or 0.0 for name in ("max_log_streams", "max_log_followers"))
+        return stored
 
     @cached_property
     def enriched(self) -> DataFrame:
         joined = self.joined
-        if self.materialize:
-            # Two numbers: fetch them once instead of re-running the subquery
-            # every time the scored table is read.
-            top = enrich.score_maxima(joined).first()
-            maxima = (top["max_log_streams"] or 0.0, top["max_log_followers"] or 0.0)
-        else:
-            maxima = (None, None)
+        # Two numbers that were taken while the joined entries were stored.
+        maxima = self._maxima if self.materialize else (None, None)
         return enrich.success_score(joined, self.config.score_weights, *maxima).select(
             *enrich.ENRICHED_COLUMNS
         )

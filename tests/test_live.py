@@ -124,3 +124,23 @@ def test_top_tracks_dedup_and_stable_order(spark):
     out = live.live_top_tracks(live.parsed_fetches(spark.createDataFrame(rows, RAW_DDL)), ["DE", "UK"]).orderBy("position").collect()
     assert [(r.position, r.market, r.name, r.popularity) for r in out] == [
         (1, "DE", "B", 9), (2, "DE", "A", 5), (3, "UK", "C", 5)]
+
+
+def test_last_catalog_tracks_fill_an_empty_slot(spark):
+    import datetime as dt
+
+    from chartlens.operators import live
+
+    at = lambda minute: dt.datetime(2026, 11, 2, 10, minute)
+    tracks = spark.createDataFrame(
+        [(at(0), "catalog", "DE", 1, "a", "x", 1.0), (at(0), "plays", "DE", 1, "p", "x", 1.2), (at(15), "plays", "UK", 1, "q", "x", 1.2),
+         (at(30), "catalog", "UK", 1, "b", None, 1.0)],
+        "slot_start timestamp, source string, market string, pos int, name string, artist string, weight double",
+    )
+    slots = spark.createDataFrame([(at(m),) for m in (0, 15, 30, 45)], "slot_start timestamp")
+    got = live.filled_live_feed(tracks, slots).where("source = 'fallback'").collect()
+    # 10:15 has plays only, 10:45 nothing at all; 10:30 has catalog tracks of one market, which is enough.
+    assert sorted((r.slot_start.minute, r.market, r.name, r.weight, r.taken_from.minute) for r in got) == [
+        (15, "DE", "a", 1.0, 0), (45, "DE", "a", 1.0, 0), (45, "UK", "b", 1.0, 30),
+    ]
+    assert live.filled_live_feed(tracks, slots, ["UK"]).where("slot_start = taken_from").count() == 2

@@ -30,6 +30,8 @@ PAIRS = [
     ("feature_correlation", S.FEATURE_CORRELATION_SQL),
     ("headline_kpis", S.HEADLINE_KPIS_SQL),
     ("top_genre_shares", S.TOP_GENRE_SHARES_SQL),
+    ("genre_share_by_market_year", S.GENRE_SHARES_SQL),
+    ("regression_trend_line", S.REGRESSION_TREND_LINE_SQL),
 ]
 
 
