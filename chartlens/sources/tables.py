@@ -81,7 +81,7 @@ SCHEMAS: dict[str, StructType] = {
 }
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     """Existence check through Hadoop's file system, so any cluster store works."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -101,7 +101,7 @@ def read_table(
     ``fmt`` is ``parquet`` or ``csv`` (header CSV with doubled quotes).  A missing
     required input raises; a missing optional one is an empty typed DataFrame.
     """
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         if required:
             raise FileNotFoundError(f"required input is missing: {path}")
         return spark.createDataFrame([], schema)

@@ -21,7 +21,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from chartlens.config import JobConfig
 from chartlens.operators import cleaning
-from chartlens.plans.storage import OutputStore, new_version_name
+from chartlens.plans.storage import OutputStore, new_version_name, stored_stage
 from chartlens.sources.tables import CHARTS_SCHEMA
 
 KEYS = list(cleaning.DEDUP_KEYS)
@@ -62,7 +62,10 @@ def merge_chart_batch(
         return  # already committed: a replay after the commit changes nothing
     rows = cleaning.deduplicated_chart_rows(batch, config.first_year, config.last_year, config.region_to_market)
     if last:
-        stored = read_ingested(spark, out_root).select(*[F.col(k).alias(f"_s_{k}") for k in KEYS])
+        # Only stored entries of the batch's days can share a key with it.
+        rows = stored_stage(rows, "batch")
+        days = rows.agg(F.min("date").alias("first"), F.max("date").alias("last")).first()
+        stored = read_ingested(spark, out_root).where(F.col("date").between(days["first"], days["last"])).select(*[F.col(k).alias(f"_s_{k}") for k in KEYS])
         same_key = reduce(lambda a, b: a & b, [rows[k].eqNullSafe(stored[f"_s_{k}"]) for k in KEYS])
         rows = rows.join(stored, same_key, "left_anti")
     (
@@ -78,7 +81,7 @@ def merge_chart_batch(
     )
 
 
-def _stream_id(spark: SparkSession, checkpoint: str) -> str:
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
     """The id that Spark gives a stream and keeps in its checkpoint folder."""
     return json.loads(spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0])["id"]
 
@@ -99,7 +102,7 @@ def start_chart_ingest(
         .parquet(source_dir)
     )
     writer = stream.writeStream.foreachBatch(
-        lambda df, bid: merge_chart_batch(df, bid, out_root, _stream_id(spark, checkpoint), config)
+        lambda df, bid: merge_chart_batch(df, bid, out_root, stream_id(spark, checkpoint), config)
     ).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="60 seconds")
     return writer.start()
