@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import os
 import re
-import struct
+from array import array
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -24,8 +24,7 @@ from pyspark.sql import functions as F
 
 #: Tokens of unpacked rests that a task holds before it packs them.
 HELD_TOKENS = 1 << 22
-#: Words, and stretches between spaces, whose ids a Python worker remembers.
-WORDS_KEPT = 1 << 18
+#: Stretches between spaces whose ids a Python worker remembers.
 STRETCHES_KEPT = 1 << 19
 
 Piece = tuple[int, int, int]  # row, start, length
@@ -122,64 +121,74 @@ _LATIN = [chr(c) for c in range(256)]
 _SPACE = re.escape(" \t\n\v\f\r\x85\xa0")
 _LETTERS = re.escape("".join(c for c in _LATIN if c.isalpha()))
 _NUMBERS = re.escape("".join(c for c in _LATIN if c.isnumeric()))
-#: Stretches that word-level tokenizers keep apart: contractions, letters, numbers
-#: and signs.
-_WORD = re.compile(rf"'(?:s|t|re|ve|m|ll|d)|[{_LETTERS}]+|[{_NUMBERS}]+|[^{_SPACE}{_LETTERS}{_NUMBERS}]+")
-_BEYOND_LATIN = re.compile(r"[^\x00-\xff]")
+#: Stretches that word-level tokenizers keep apart: contractions, letters, single
+#: numbers and signs.
+_WORD = re.compile(rf"'(?:s|t|re|ve|m|ll|d)|[{_LETTERS}]+|[{_NUMBERS}]|[^{_SPACE}{_LETTERS}{_NUMBERS}]+")
+_TO_TOKENIZER = re.compile(r"[^\x01-\xff]")
+#: Stands for the end of a word; texts that hold it go to the tokenizer.
+WORD_END = b"\0"
+
+
+class Memory(dict):
+    """Values of ``make``, remembered.
+
+    Of a full memory the newer half stays at hand: what is still in use comes back from
+    it, so that frequent keys outlast rare ones.
+    """
+
+    def __init__(self, make: Callable[[str], bytes], most: int):
+        super().__init__()
+        self.make, self.half, self.older = make, most // 2, {}
+
+    def __missing__(self, key: str) -> bytes:
+        value = self.older.get(key)
+        if value is None:
+            value = self.make(key)
+        if len(self) >= self.half:
+            self.older = dict(self)
+            self.clear()
+        self[key] = value
+        return value
 
 
 class WordTokens:
-    """Token ids of whole texts, with the ids of words seen before taken from memory.
+    """Token ids of whole texts, with the ids of stretches seen before taken from memory.
 
-    This is for tokenizers that ignore case and white space and never join the
-    stretches of ``_WORD``.  Texts with characters beyond Latin-1, and those that
-    name special tokens, go to the tokenizer as they are.
+    This is for tokenizers that ignore case and white space, mark the ends of words, never
+    join the stretches of ``_WORD`` and number their tokens in the order of merging.  Then
+    a faster encoder gives the same ids, if each word ends with a sign of its own.  Texts
+    with characters beyond Latin-1, and those that name special tokens, go to the tokenizer
+    as they are.
     """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark spreads the work
+        import tiktoken
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        cut = self.tokenizer.pre_tokenizer.pre_tokenize_str
-        #: The signs that the model knows each letter by.
-        self.signs = {c: "".join(part for part, _ in cut(chr(c))) for c in range(256) if chr(c).isalpha()}
-        self.words: dict[str, bytes] = {}
-        #: Ids of what stands between two spaces: faster to find than its words.
-        self.stretches: dict[str, bytes] = {}
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, np.uint32).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, stretches: list[str]) -> None:
-        cut = [_WORD.findall(s) for s in stretches]
-        own = dict.fromkeys(w for words in cut for w in words)
-        if len(self.words) + len(own) > WORDS_KEPT:
-            self.words.clear()
-        new = [w for w in own if w not in self.words]
-        for word in new:
-            if word.isalpha():  # one word to the tokenizer as well: its model can be asked directly
-                found = self.tokenizer.model.tokenize(word.translate(self.signs))
-                self.words[word] = struct.pack(f"<{len(found)}I", *[t.id for t in found])
-        rest = [w for w in new if w not in self.words]
-        self.words.update(zip(rest, self._ids(rest)))
-        self.stretches.update(zip(stretches, (b"".join(map(self.words.__getitem__, words)) for words in cut)))
+        shown = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes that vocabularies write as they are
+        byte = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in shown)}
+        ranks = {WORD_END: self.tokenizer.get_vocab_size()}
+        for token, number in self.tokenizer.get_vocab(with_added_tokens=False).items():
+            if token not in self.special:
+                letters = token.removesuffix("</w>")
+                ranks[bytes(byte[c] for c in letters) + WORD_END * (letters != token)] = number
+        self.words = tiktoken.Encoding("words", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={})
+        #: Ids of what stands between two spaces.
+        self.stretches = Memory(self._stretch, STRETCHES_KEPT)
+
+    def _stretch(self, stretch: str) -> bytes:
+        words = _WORD.findall(stretch)
+        return array("I", self.words.encode_ordinary("\0".join(words) + "\0")).tobytes() if words else b""
 
     def encode(self, text: str | None) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
         text = text or ""
-        if _BEYOND_LATIN.search(text) or any(s in text for s in self.special):
-            return self._ids([text])[0]
-        stretches = text.lower().replace("\n", " ").split(" ")
-        try:
-            return b"".join(map(self.stretches.__getitem__, stretches))
-        except KeyError:
-            own = dict.fromkeys(stretches)
-            if len(self.stretches) + len(own) > STRETCHES_KEPT:
-                self.stretches.clear()
-            self._learn([s for s in own if s not in self.stretches])
-            return b"".join(map(self.stretches.__getitem__, stretches))
+        if _TO_TOKENIZER.search(text) or any(s in text for s in self.special):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()
+        return b"".join(map(self.stretches.__getitem__, text.lower().replace("\n", " ").split(" ")))
 
 
 @lru_cache(maxsize=1)
