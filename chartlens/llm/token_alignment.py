@@ -19,6 +19,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache, reduce
 from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -159,55 +160,61 @@ def align_stretches(pair: TokenPair, stretches: list[str]) -> dict[str, np.ndarr
 
 
 NUMBERS = ("n_a", "n_b", "n_groups", "n_links")
-_LOT = pa.schema([
-    ("docs", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())), ("stretches", pa.binary()), ("groups", pa.string()),
-    *[(name, pa.binary()) for name in NUMBERS], ("link_pairs", pa.binary()), ("pairs", pa.list_(pa.int64())), ("times", pa.list_(pa.int64())),
-])
 
 
-def _lot(pair: TokenPair, rows: list[int], bodies: list[np.ndarray], stretches: list[str]) -> pa.RecordBatch:
-    """A row for a lot of documents: their stretches by number, what each stretch
-    consists of, and how often the lot links each pair of ids."""
+class Lot(NamedTuple):
+    """Documents that a task aligns together, each as the numbers of its stretches, and
+    what ``align_stretches`` found for these."""
+
+    keys: list[tuple]
+    bodies: list[np.ndarray]
+    found: dict[str, np.ndarray]
+
+
+def _lot(pair: TokenPair, keys: list[tuple], bodies: list[np.ndarray], stretches: list[str]) -> Lot:
     parts = []
     for i in range(0, len(stretches) or 1, ALIGNED_STRETCHES):
         parts.append(align_stretches(pair, stretches[i : i + ALIGNED_STRETCHES]))
         parts[-1]["owner"] += i
     found = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
-    bodies = [np.empty(0, np.int32) if found["broken"][body].any() else body for body in bodies]
-    body = np.concatenate(bodies)
-    pairs, link_pairs = np.unique(found["links"], return_inverse=True)
-    used = np.bincount(body, minlength=len(stretches))
-    times = np.bincount(link_pairs, used[found["owner"]], len(pairs)).astype(np.int64)
-    found["n_links"] = np.bincount(found["owner"], minlength=len(stretches))
-    # Links are stored in the order of their stretches.
-    values = [
-        rows, [len(b) for b in bodies], body.tobytes(), "\n".join(found["groups"]), *[found[n].astype(np.int32).tobytes() for n in NUMBERS],
-        link_pairs.astype(np.int32).tobytes(), pairs, times,
-    ]
-    return pa.RecordBatch.from_arrays([pa.array([v], kind) for v, kind in zip(values, _LOT.types)], schema=_LOT)
-
-
-def _aligned_lots(docs: DataFrame, ranks_path: str, model_path: str) -> DataFrame:
+    found["n_links"] = np.bincount(found["owner"], minlength=len(found["broken"]))
+    return Lot(keys, [np.empty(0, np.int32) if found["broken"][body].any() else body for body in bodies], found)
+
+
+def _lots(pair: TokenPair, batches: Iterator[pa.RecordBatch]) -> Iterator[Lot]:
+    """Lots of the rows ``row, doc_id, text``."""
+    keys, bodies, held = [], [], 0
+    known = defaultdict(count().__next__)
+    for batch in batches:
+        for row, doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
+            text = text.as_py()
+            own = cut_stretches(text) if text else []
+            keys.append((row, doc_id))
+            bodies.append(np.fromiter(map(known.__getitem__, own), np.int32, len(own)))
+            held += len(text or "")
+            if held >= LOT_CHARS:
+                yield _lot(pair, keys, bodies, list(known))
+                keys, bodies, held = [], [], 0
+                known = defaultdict(count().__next__)
+    if keys:
+        yield _lot(pair, keys, bodies, list(known))
+
+
+def linked_ids(docs: DataFrame, ranks_path: str, model_path: str) -> DataFrame:
+    """How often the corpus links each pair of ids (``pair``: that of A in the upper 32
+    bits, that of B in the lower): ``pair, times, best``.  ``best`` is 1 where no other
+    id of A is linked to the same id of B more often."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pair = token_pair(ranks_path, model_path)
-        rows, bodies, held = [], [], 0
-        known = defaultdict(count().__next__)
-        for batch in batches:
-            for row, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                text = text.as_py()
-                own = cut_stretches(text) if text else []
-                rows.append(row)
-                bodies.append(np.fromiter(map(known.__getitem__, own), np.int32, len(own)))
-                held += len(text or "")
-                if held >= LOT_CHARS:
-                    yield _lot(pair, rows, bodies, list(known))
-                    rows, bodies, held = [], [], 0
-                    known = defaultdict(count().__next__)
-        if rows:
-            yield _lot(pair, rows, bodies, list(known))
-
-    fields = "docs array<bigint>, lengths array<bigint>, stretches binary, groups string, " + ", ".join(f"{n} binary" for n in NUMBERS)
-    return docs.select("doc_id", "text").mapInArrow(run, f"{fields}, link_pairs binary, pairs array<bigint>, times array<bigint>")
+        for _, bodies, found in _lots(token_pair(ranks_path, model_path), batches):
+            used = np.bincount(np.concatenate(bodies), minlength=len(found["broken"]))
+            pairs, place = np.unique(found["links"], return_inverse=True)
+            times = np.bincount(place, used[found["owner"]], len(pairs)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(times)], ["pair", "times"])
+
+    counts = docs.mapInArrow(run, "pair bigint, times bigint").groupBy("pair").agg(F.sum("times").alias("times")).where("times > 0")
+    highest = F.max("times").over(Window.partitionBy(F.col("pair").bitwiseAND((1 << 32) - 1)))
+    return counts.withColumn("best", (F.col("times") == highest).cast("long"))
 
 
 def _sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -217,40 +224,30 @@ def _sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return upto[ends] - upto[ends - lengths]
 
 
-def _scored(lots: DataFrame, counts: pa.Table, first: bool) -> DataFrame:
+def _scored(docs: DataFrame, ranks_path: str, model_path: str, counts: pa.Table, first: bool) -> DataFrame:
     """A row for each document with what its links to the pairs in ``counts`` add, and
     the rest of its values only if this is the ``first`` part of all pairs."""
     order = np.argsort(counts["pair"].to_numpy())
-    sent = lots.sparkSession.sparkContext.broadcast([counts[n].to_numpy()[order] for n in ("pair", "times", "best")])
+    sent = docs.sparkSession.sparkContext.broadcast([counts[n].to_numpy()[order] for n in ("pair", "times", "best")])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, times, best = sent.value
-        for batch in batches:
-            for row in range(batch.num_rows):
-                lot = {name: batch.column(name)[row] for name in batch.schema.names}
-                number = lambda name: np.frombuffer(lot[name].as_buffer(), np.int32)
-                pairs = lot["pairs"].values.to_numpy()
-                at = np.minimum(np.searchsorted(known, pairs), max(len(known) - 1, 0))
-                here = known[at] == pairs if len(known) else np.zeros(len(pairs), bool)
-                values = np.zeros((len(pairs), 2), np.int64)
-                values[here] = np.stack([best[at[here]], times[at[here]]], axis=1)
-                linked = _sums(values[number("link_pairs")], number("n_links"))
-                of_stretch = np.column_stack([linked, *[number(n) * first for n in NUMBERS]])
-                groups = np.array(lot["groups"].as_py().split("\n"), object)
-                body, lengths, docs = number("stretches"), lot["lengths"].values.to_numpy(), lot["docs"].values
-                sums = _sums(of_stretch[body], lengths)
-                ends = np.cumsum(lengths)
-                for i in range(0, len(lengths), DOCS_AT_ONCE):
-                    part = slice(i, i + DOCS_AT_ONCE)
-                    texts = [";".join(groups[body[e - n : e]].tolist()) if first else "" for n, e in zip(lengths[part], ends[part])]
-                    own = docs[part]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.repeat(lot["lot"], len(own)), pa.array(range(i, i + len(own)), pa.int64()), own, *map(pa.array, sums[part].T), pa.array(texts, pa.string())],
-                        ["lot", "place", "doc_id", "n_best", "count_sum", *NUMBERS, "groups"],
-                    )
-
-    numbers = ", ".join(f"{n} bigint" for n in ("n_best", "count_sum", *NUMBERS))
-    return lots.mapInArrow(run, f"lot bigint, place bigint, doc_id bigint, {numbers}, groups string")
+        for keys, bodies, found in _lots(token_pair(ranks_path, model_path), batches):
+            at = np.minimum(np.searchsorted(known, found["links"]), max(len(known) - 1, 0))
+            here = known[at] == found["links"] if len(known) else np.zeros(len(at), bool)
+            linked = [np.bincount(found["owner"][here], values[at[here]], len(found["broken"])).astype(np.int64) for values in (best, times)]
+            of_stretch = np.column_stack([*[found[name] * first for name in NUMBERS], *linked])
+            for i in range(0, len(keys), DOCS_AT_ONCE):
+                own = bodies[i : i + DOCS_AT_ONCE]
+                sums = _sums(of_stretch[np.concatenate(own)], np.array([len(body) for body in own]))
+                groups = [";".join(found["groups"][body].tolist()) if first else "" for body in own]
+                rows, doc_ids = zip(*keys[i : i + DOCS_AT_ONCE])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(rows, pa.int64()), pa.array(doc_ids, pa.int64()), *map(pa.array, sums.T), pa.array(groups, pa.string())],
+                    ["row", "doc_id", *NUMBERS, "n_best", "count_sum", "groups"],
+                )
+
+    return docs.mapInArrow(run, f"row bigint, doc_id bigint, {', '.join(f'{n} bigint' for n in NUMBERS)}, n_best bigint, count_sum bigint, groups string")
 
 
 def align_documents(docs: DataFrame, ranks_path: str, model_path: str, pairs_at_once: int = PAIRS_AT_ONCE) -> DataFrame:
@@ -266,17 +263,19 @@ def align_documents(docs: DataFrame, ranks_path: str, model_path: str, pairs_at_
 
     Null and empty texts, and those that B spells otherwise, have no tokens.  A task
     holds one lot of documents of ``LOT_CHARS`` characters, or a single longer one.
-    Counts go to the executors in parts of about ``pairs_at_once`` pairs.
+    The documents are read and aligned twice, first for the counts, so nothing as large
+    as their tokens is stored.  Counts go to the executors in parts of about
+    ``pairs_at_once`` pairs; with more than one part the documents are aligned for each.
     """
-    lots = staged(_aligned_lots(docs, ranks_path, model_path).select(F.monotonically_increasing_id().alias("lot"), "*"), "token-lots")
-    linked = lots.select(F.explode(F.arrays_zip("pairs", "times")).alias("link")).groupBy("link.pairs").agg(F.sum("link.times").alias("times"))
-    highest = F.max("times").over(Window.partitionBy(F.col("pairs").bitwiseAND((1 << 32) - 1)))
-    counts = staged(linked.select(F.col("pairs").alias("pair"), "times", (F.col("times") == highest).cast("long").alias("best")).where("times > 0"), "link-counts")
+    docs = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("bigint"), "text")
+    counts = staged(linked_ids(docs, ranks_path, model_path), "link-counts")
     parts = max(1, -(-counts.count() // pairs_at_once))
+    if parts > 1:
+        docs = staged(docs, "numbered-documents")  # so that all parts mean the same rows
     part = F.pmod(F.xxhash64("pair"), F.lit(parts))
-    scored = [_scored(lots, counts.where(part == i).toArrow(), i == 0) for i in range(parts)]
+    scored = [_scored(docs, ranks_path, model_path, counts.where(part == i).toArrow(), i == 0) for i in range(parts)]
     numbers = (*NUMBERS, "n_best", "count_sum")
     if parts == 1:
         return scored[0].select("doc_id", *numbers, "groups")
-    whole = reduce(DataFrame.unionByName, scored).groupBy("lot", "place", "doc_id")
+    whole = reduce(DataFrame.unionByName, scored).groupBy("row", "doc_id")
     return whole.agg(*[F.sum(n).alias(n) for n in numbers], F.max("groups").alias("groups")).select("doc_id", *numbers, "groups")
