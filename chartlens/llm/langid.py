@@ -208,6 +208,19 @@ def _freeze(counts: dict[str, list[tuple[np.ndarray, np.ndarray]]], max_contexts
     )
 
 
+def training_ids(labelled: DataFrame, most: int) -> DataFrame:
+    """The ``most`` ids of each language with the smallest hashes.
+
+    Hashes spread evenly, so the size of a language tells below which one these lie.
+    Only rows below twice that and some more are ranked, however common the language.
+    """
+    place = F.xxhash64("doc_id")
+    sizes = F.broadcast(labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("size")))  # one row for each language
+    small = labelled.select("doc_id", "lang").join(sizes, "lang").where((place / 2.0**64 + 0.5) * F.col("size") < 2 * most + 1000)
+    ranked = small.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(place, "doc_id")))
+    return ranked.where(F.col("place") <= most).select("doc_id").distinct()
+
+
 def train_context_trees(
     docs: DataFrame, docs_per_language: int = 2000, min_count: int = 2, max_contexts: int = 1 << 15
 ) -> ContextTrees:
@@ -220,11 +233,7 @@ def train_context_trees(
     reach the driver; their number depends on the alphabets, not on the corpus.
     """
     labelled = docs.where("text is not null and lang is not null and doc_id is not null")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (
-        labelled.select("doc_id", "lang").withColumn("place", F.row_number().over(order))
-        .where(F.col("place") <= docs_per_language).select("doc_id").distinct()
-    )
+    chosen = training_ids(labelled, docs_per_language)
     # Bounded by docs_per_language ids for each language.
     bodies = labelled.join(F.broadcast(chosen), "doc_id", "left_semi").select("lang", F.col("text").cast("binary").alias("body"))
     grams = (

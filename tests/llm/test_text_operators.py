@@ -194,3 +194,11 @@ def test_remembered_words_give_the_tokenizers_ids():
 
 def test_luhn():
     assert pii.luhn("4111111111111111") and not pii.luhn("4111111111111112")
+
+
+def test_training_documents_have_the_smallest_hashes(spark):
+    docs = spark.range(30_000).selectExpr("id as doc_id", "if(id % 50 = 0, 'rare', 'common') as lang")
+    got = {r[0] for r in langid.training_ids(docs, 700).collect()}
+    rows = docs.selectExpr("doc_id", "lang", "xxhash64(doc_id) as h").orderBy("h").collect()
+    want = [[r.doc_id for r in rows if r.lang == lang][:700] for lang in ("rare", "common")]
+    assert got == {i for ids in want for i in ids} and len(got) == 1300
