@@ -24,6 +24,29 @@ NOTICES: dict[str, tuple[str, ...]] = {
         "You can redistribute this library under the terms of the GNU Lesser General Public License.",
         "SPDX-License-Identifier: LGPL-2.1-only",
     ),
+    "agpl": (
+        "This program is licensed under the GNU Affero General Public License, version 3.",
+        "You can redistribute it and/or modify it under the terms of the GNU Affero General Public License.",
+        "SPDX-License-Identifier: AGPL-3.0-or-later",
+    ),
+    "isc": (
+        "Released under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.",
+        "SPDX-License-Identifier: ISC",
+    ),
+    "boost": (
+        "Distributed under the Boost Software License, Version 1.0.",
+        "SPDX-License-Identifier: BSL-1.0",
+    ),
+    "epl": (
+        "This program is made available under the terms of the Eclipse Public License 2.0.",
+        "SPDX-License-Identifier: EPL-2.0",
+    ),
+    "eupl": (
+        "Licensed under the European Union Public Licence, version 1.2.",
+        "Licensed under the EUPL, Version 1.2 or later.",
+        "SPDX-License-Identifier: EUPL-1.2",
+    ),
     "bsd": (
         "Released under the 3-clause BSD License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met.",
@@ -57,28 +80,43 @@ NOTICES: dict[str, tuple[str, ...]] = {
     ),
 }
 
-#: What the licences of each family are called for short.
+#: What the licences of each family are called.
 NAMES: dict[str, tuple[str, ...]] = {
-    "apache": ("Apache", "Apache 2.0", "Apache License 2.0"),
-    "mit": ("MIT",),
-    "gpl": ("GPL", "GPLv2", "GPLv3", "GNU GPL", "GPL 3.0"),
-    "lgpl": ("LGPL", "LGPLv2.1", "LGPLv3", "GNU LGPL"),
-    "bsd": ("BSD", "BSD 2-clause", "BSD 3-clause"),
-    "mpl": ("MPL", "MPL 2.0", "Mozilla Public License 2.0"),
-    "cc-by": ("CC BY", "CC BY 4.0"),
-    "cc-by-sa": ("CC BY-SA", "CC BY-SA 4.0"),
-    "cc-by-nc": ("CC BY-NC", "CC BY-NC 4.0"),
+    "apache": ("Apache License", "Apache", "Apache 2.0", "Apache License 2.0"),
+    "mit": ("MIT License", "MIT"),
+    "gpl": ("GNU General Public License", "GPL", "GPLv2", "GPLv3", "GNU GPL", "GPL 3.0"),
+    "lgpl": ("GNU Lesser General Public License", "LGPL", "LGPLv2.1", "LGPLv3", "GNU LGPL"),
+    "agpl": ("GNU Affero General Public License", "AGPL", "AGPLv3", "GNU AGPL"),
+    "isc": ("ISC License", "ISC"),
+    "boost": ("Boost Software License", "Boost License", "BSL 1.0"),
+    "epl": ("Eclipse Public License", "EPL", "EPL 2.0"),
+    "eupl": ("European Union Public Licence", "EUPL", "EUPL 1.2"),
+    "bsd": ("BSD License", "BSD", "BSD 2-clause", "BSD 3-clause"),
+    "mpl": ("Mozilla Public License", "MPL", "MPL 2.0", "Mozilla Public License 2.0"),
+    "cc-by": ("Creative Commons Attribution License", "CC BY", "CC BY 4.0"),
+    "cc-by-sa": ("Creative Commons Attribution-ShareAlike License", "CC BY-SA", "CC BY-SA 4.0"),
+    "cc-by-nc": ("Creative Commons Attribution-NonCommercial License", "CC BY-NC", "CC BY-NC 4.0"),
     "public-domain": ("public domain", "CC0"),
 }
 
-#: Short declarations around such a name.
+#: Short declarations around such a name, in English, German, French and Spanish.
 DECLARATIONS: dict[str, tuple[str, ...]] = {
     family: tuple(form.format(name) for name in names for form in (
         "License: {}", "{} License", "under {}", "under the {}", "under the terms of {}", "under the terms of the {}",
+        "Licensed under {}", "Released under the {}", "unter der {}", "sous licence {}", "bajo la licencia {}",
     ))
     for family, names in NAMES.items()
 }
 
+#: Sentences that speak of licences, or deny one, without giving it.
+MENTIONS: tuple[str, ...] = tuple(
+    form.format(names[0], other[0]) for names, other in zip(NAMES.values(), [*NAMES.values()][1:] + [*NAMES.values()][:1]) for form in (
+        "This is not in the {}.", "It is not released under the {}.", "They decided not to release it under the {}.",
+        "This file is not licensed under the {}.", "The {} is longer than the {}.", "The text of the {1} is much shorter than the {0}.",
+        "She wrote an article about the {}.", "He compared the {1} with the {0}.",
+    )
+)
+
 #: Sentences that use the same words without giving a licence.
 OTHER_SENTENCES: tuple[str, ...] = (
     "He lost his driving license after the accident.",

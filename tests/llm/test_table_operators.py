@@ -302,3 +302,42 @@ def test_short_licence_declarations_are_found(spark, prose):
     texts = [*cases, *(f"{sentence(40)} {text} {sentence(40)}" for text in cases)]
     found = {r["doc_id"]: r["family"] for r in licences.find_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), model).collect()}
     assert {text: found.get(i) for i, text in enumerate(texts)} == dict(zip(texts, [*cases.values()] * 2))
+
+
+def test_licence_notices_of_more_families_and_wrapped_lines(spark, prose):
+    sentence, model = prose
+    cases = {
+        "This work is licensed under a Creative Commons\nAttribution-ShareAlike 4.0 International License.": ["cc-by-sa"],
+        "Licensed under the Apache License, Version 2.0 (the \"License\");\nyou may not use this file except in compliance with the License.": ["apache"],
+        "Permission to use, copy, modify, and/or distribute this software for any purpose\nwith or without fee is hereby granted.": ["isc"],
+        "Distributed under the Boost Software License, Version 1.0.": ["boost"],
+        "This program is made available under the terms of the Eclipse Public License 2.0": ["epl"],
+        "Licensed under the EUPL, Version 1.2 or later": ["eupl"],
+        "Released under the GNU Affero General Public License, version 3.": ["agpl"],
+        "Dieses Programm steht unter der GNU General Public License.": ["gpl"],
+        "License: MIT\nLicense: Apache 2.0": ["mit", "apache"],
+        "The recording is not in the public domain.": [],
+        "We chose not to release it under the MIT License.": [],
+        "The MIT License is much shorter than the Apache License.": [],
+    }
+    table = spark.createDataFrame([(i, text, i) for i, text in enumerate(cases)], "doc_id bigint, text string, probability int")
+    found = licences.find_licences(table, model).orderBy("doc_id", "paragraph").collect()
+    assert {text: [r["family"] for r in found if r["doc_id"] == i] for i, text in enumerate(cases)} == cases
+
+
+def test_licence_scan_leaves_out_only_what_no_notice_confirms(spark):
+    draw, rows = random.Random(14), []
+    for notice in licences._known_notices():
+        for _ in range(3):
+            parts = draw.sample(notice["parts"], notice["least"])
+            rows.append(("\n".join(["Ta", *(p.upper().replace(" ", " - ") for p in parts), "ri"]),))
+    table = spark.createDataFrame([*rows, ("Students met in the park.",)], "text string")
+    assert table.where(~licences.confirmable(F.col("text"))).collect() == [("Students met in the park.",)]
+
+
+def test_licence_scan_of_odd_rows(spark, prose):
+    sentence, model = prose
+    notice = "Released under the MIT License."
+    rows = [(1, notice), (1, notice), (None, notice), (2, None), (3, ""), (4, "\n\n \n"), (5, f"{sentence(30000)} {notice} {sentence(30000)}")]
+    found = licences.find_licences(spark.createDataFrame([(*r, "x", "y") for r in rows], "doc_id bigint, text string, family string, words string"), model)
+    assert sorted((r["doc_id"] or 0, r["family"]) for r in found.collect()) == [(0, "mit"), (1, "mit"), (1, "mit"), (5, "mit")]
