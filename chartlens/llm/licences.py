@@ -69,8 +69,14 @@ def confirmable(text: Column) -> Column:
     ``len(parts) - least + 1`` of them.  The longest are taken, as they are rare.
     """
     needed = {part for n in _known_notices() for part in sorted(n["parts"], key=lambda p: (-len(p), p))[: len(n["parts"]) - n["least"] + 1]}
-    either = "|".join(re.escape(part).replace("\\ ", r"[^\p{L}\p{N}]+") for part in sorted(needed))
-    return F.lower(text).rlike(rf"(?<![\p{{L}}\p{{N}}])(?:{either})(?![\p{{L}}\p{{N}}])")
+    # Whoever has a pair of words has either of them.
+    needed = {part for part in needed if not (" " in part and needed & set(part.split()))}
+    # By first letters, so that most words of a text fail after a letter or two.
+    starts: dict[str, dict[str, list[str]]] = {}
+    for part in sorted(needed):
+        starts.setdefault(part[0], {}).setdefault(part[1], []).append(re.escape(part[2:]).replace("\\ ", r"[^\p{L}\p{N}]+"))
+    either = "|".join(a + "(?:" + "|".join(f"{b}(?:{'|'.join(ends)})" for b, ends in seconds.items()) + ")" for a, seconds in starts.items())
+    return F.lower(text).rlike(rf"(?=[{''.join(starts)}])(?<![\p{{L}}\p{{N}}])(?:{either})(?![\p{{L}}\p{{N}}])")
 
 
 def _examples(spark: SparkSession, paragraphs: DataFrame, most: int) -> DataFrame:
