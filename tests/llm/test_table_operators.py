@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from chartlens.llm import archives, chat, langid, licences, mixing, neighbours, packing, phrases, pii, simhash
+from chartlens.llm import archives, chat, components, langid, licences, mixing, neighbours, packing, phrases, pii, simhash
 from chartlens.llm.components import connected_components
 from chartlens.llm.licence_notices import NOTICES
 
@@ -341,3 +341,11 @@ def test_licence_scan_of_odd_rows(spark, prose):
     rows = [(1, notice), (1, notice), (None, notice), (2, None), (3, ""), (4, "\n\n \n"), (5, f"{sentence(30000)} {notice} {sentence(30000)}")]
     found = licences.find_licences(spark.createDataFrame([(*r, "x", "y") for r in rows], "doc_id bigint, text string, family string, words string"), model)
     assert sorted((r["doc_id"] or 0, r["family"]) for r in found.collect()) == [(0, "mit"), (1, "mit"), (1, "mit"), (5, "mit")]
+
+
+def test_each_step_of_the_components_joins_once(spark, monkeypatch):
+    plans, staged = [], components.staged
+    monkeypatch.setattr(components, "staged", lambda df, name: plans.append(df._jdf.queryExecution().analyzed().toString()) or staged(df, name))
+    chain = spark.createDataFrame([(i, i + 1) for i in range(9)], "a bigint, b bigint")
+    assert {tuple(r) for r in components.connected_components(chain).collect()} == {(i, 0) for i in range(10)}
+    assert max(plan.count("Join ") for plan in plans) == 1
