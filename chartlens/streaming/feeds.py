@@ -48,10 +48,11 @@ def _stored(spark: SparkSession, out_root: str, table: str, schema: str) -> Data
 
 
 def _add(df: DataFrame, out_root: str, table: str, stream: str, batch_id: int) -> None:
-    """Add rows as the files of one batch, in place of those it may have written before."""
+    """Add rows as the files of one batch, in place of those it may have written before.
+    Rows of a day come together first, else every task would write a file for every day."""
     marks = {"day": F.to_date("slot_start"), "stream": F.lit(stream), "batch": F.lit(batch_id).cast("bigint")}
     (
-        df.withColumns(marks).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        df.withColumns(marks).hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("day", "stream", "batch").parquet(f"{out_root.rstrip('/')}/{table}")
     )
 

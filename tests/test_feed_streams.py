@@ -51,3 +51,11 @@ def test_streams_equal_the_batch_queries(spark, data_root, scratch):
     assert rows(feeds.read_snapshots(spark, out).select(*want.columns)) == rows(want)
     want = live_queries.live_genre_deviation(spark, landed)
     assert rows(feeds.read_deviation(spark, out).select(*want.columns)) == rows(want) != []
+
+
+def test_a_batch_writes_one_file_for_each_day(spark, scratch):
+    at = "timestamp'2026-11-01 00:00:00' + make_interval(0, 0, 0, 0, id)"
+    picks = spark.range(0, 72, 1, 8).selectExpr("'catalog' source", "'UK' market", f"{at} slot_start", f"struct({at} fetched_at, id fetch_id, '' payload) pick")
+    feeds.merge_feed_batch(picks.repartition(8), 0, scratch)
+    files = spark.read.parquet(f"{scratch}/snapshots").inputFiles()
+    assert len(files) == 3 and feeds.read_snapshots(spark, scratch).count() == 72
