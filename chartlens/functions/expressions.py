@@ -15,11 +15,8 @@ from pyspark.sql import functions as F
 # four ASCII information separators): tab..carriage return, space, next line,
 # no-break space, ogham space mark, en quad..hair space, line separator,
 # paragraph separator, narrow no-break space, medium mathematical space,
-# ideographic space.  Written with \x{...} so Java regex and RE2 read it alike.
-UNICODE_SPACE_CLASS = (
-    r"[\x{09}-\x{0D}\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
-    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
-)
+# ideographic space.
+UNICODE_SPACES = "".join(map(chr, [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
 
 # A finite decimal number: optional sign, digits with an optional fraction (or a
 # bare fraction), optional exponent.  No thousands separators, no NaN or inf.
@@ -37,9 +34,11 @@ def col_of(c: str | Column) -> Column:
 
 
 def strip_unicode(c: str | Column) -> Column:
-    """Remove leading and trailing Unicode white space (tab, no-break space, ...)."""
-    pattern = rf"^{UNICODE_SPACE_CLASS}+|{UNICODE_SPACE_CLASS}+$"
-    return F.regexp_replace(col_of(c), pattern, "")
+    """Remove leading and trailing Unicode white space (tab, no-break space, ...).
+
+    A trim looks at the ends alone; a regular expression would search the whole text.
+    """
+    return F.btrim(col_of(c), F.lit(UNICODE_SPACES))
 
 
 def is_numeric_text(c: str | Column) -> Column:
@@ -94,9 +93,13 @@ def round_half_even(c: str | Column, digits: int = 2) -> Column:
 
 
 def parse_iso_date(c: str | Column) -> Column:
-    """A ``YYYY-MM-DD`` text naming a real day, else NULL."""
+    """A ``YYYY-MM-DD`` text naming a real day, else NULL.
+
+    A cast is faster than a date format, but takes a final line break, which the pattern
+    lets pass; so the length counts too.
+    """
     x = col_of(c)
-    return F.when(x.rlike(ISO_DATE_PATTERN), F.try_to_date(x, "yyyy-MM-dd"))
+    return F.when((F.length(x) == 10) & x.rlike(ISO_DATE_PATTERN), x.try_cast("date"))
 
 
 def extract_track_id(c: str | Column) -> Column:

@@ -30,6 +30,16 @@ def test_strip_unicode_white_space(spark):
     assert one(spark, X.strip_unicode("v"), "United  Kingdom ") == "United  Kingdom"
 
 
+def test_strip_and_dates_read_a_text_once(spark):
+    df = spark.createDataFrame([("\u2003 2020-02-29\r\n",), ("2020-02-29\n",), ("0000-01-01",), ("0001-01-01",), ("\x1f2020-02-29",), (" \u3000",)], "v string")
+    got = df.select(X.strip_unicode("v").alias("text"), X.parse_iso_date("v").cast("string").alias("day"))
+    assert [tuple(r) for r in got.collect()] == [
+        ("2020-02-29", None), ("2020-02-29", None), ("0000-01-01", "0000-01-01"), ("0001-01-01", "0001-01-01"), ("\x1f2020-02-29", None), ("", None),
+    ]
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_replace" not in plan and "gettimestamp" not in plan
+
+
 def test_track_id_extraction(spark):
     assert one(spark, X.extract_track_id("v"), "https://x.example/track/Ab1?x=2") == "Ab1"
     assert one(spark, X.extract_track_id("v"), "https://x.example/intl-de/track/Zz9") == "Zz9"
